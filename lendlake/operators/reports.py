@@ -158,7 +158,7 @@ LABEL_TARGET_SQL = (
     "SELECT CASE TARGET WHEN 0 THEN 'Pas de defaut' WHEN 1 THEN 'Defaut' END AS TARGET, nb_clients "
     f"FROM ({DEFAULT_DISTRIBUTION_SQL})"
 )
-_WHOLE = "format('{{:,}}', CAST(trunc({0}) AS BIGINT))"
+_WHOLE = "format('{{:,}}', TRY_CAST(trunc({0}) AS BIGINT))"
 FORMAT_KPIS_SQL = (
     f"SELECT {_WHOLE.format('total')} AS total, {_WHOLE.format('defauts')} AS defauts, "
     f"{_WHOLE.format('avg_credit')} || ' €' AS avg_credit, {_WHOLE.format('avg_income')} || ' €' AS avg_income "

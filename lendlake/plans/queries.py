@@ -29,7 +29,7 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
     return quality.validated_applications(_table(spark, root, S.APPLICATIONS))
 
 
-def _silver(spark: SparkSession, root: str) -> DataFrame:
+def silver_frame(spark: SparkSession, root: str) -> DataFrame:
     return silver_plan.refine(
         _valid(spark, root),
         _table(spark, root, S.BUREAU),
@@ -124,7 +124,7 @@ def approx_credit_quantiles_by_region(spark, root):
 def silver_credits(spark, root):
     """Silver stored as a date-partitioned table and as the catalog table
     `default.silver_credits`, read back from the partitioned files."""
-    silver = _silver(spark, root)
+    silver = silver_frame(spark, root)
     path = table_path(work_folder(spark, "silver"), S.SILVER)
     silver_plan.store_silver(silver, path, silver_plan.CATALOG_TABLE)
     return silver_plan.read_silver(spark, path, silver.schema)
@@ -132,7 +132,7 @@ def silver_credits(spark, root):
 
 def managed_table_sink(spark, root):
     """Silver replaced as the catalog table `default.silver_credits`, read by name."""
-    write_managed_table(_silver(spark, root), silver_plan.CATALOG_TABLE)
+    write_managed_table(silver_frame(spark, root), silver_plan.CATALOG_TABLE)
     return spark.table(silver_plan.CATALOG_TABLE)
 
 
@@ -141,11 +141,11 @@ def stamp_ingest_date(spark, root):
 
 
 def without_credit_history(spark, root):
-    return marts.without_credit_history(_silver(spark, root))
+    return marts.without_credit_history(silver_frame(spark, root))
 
 
 def project_columns(spark, root):
-    return marts.project_columns(_silver(spark, root), S.RISQUE_COLUMNS)
+    return marts.project_columns(silver_frame(spark, root), S.RISQUE_COLUMNS)
 
 
 def distinct_rows(spark, root):
@@ -158,7 +158,7 @@ def dm_marketing(spark, root):
 
 
 def dm_risque(spark, root):
-    return marts.dm_risque(_silver(spark, root))
+    return marts.dm_risque(silver_frame(spark, root))
 
 
 def dm_bi(spark, root):
@@ -274,7 +274,7 @@ def preview(spark, root):
 # Audits
 def row_count_audit(spark, root):
     tables = _tables(spark, root)
-    silver = _silver(spark, root)
+    silver = silver_frame(spark, root)
     stages = {
         **tables,
         "validated_applications": _valid(spark, root),
@@ -288,7 +288,7 @@ def row_count_audit(spark, root):
 
 def mart_invariants_check(spark, root):
     """The consistency laws; evaluating the result fails when one is false."""
-    silver = _silver(spark, root)
+    silver = silver_frame(spark, root)
     built = {S.DM_MARKETING: marts.dm_marketing(silver), S.DM_RISQUE: marts.dm_risque(silver), S.DM_BI: marts.dm_bi(silver)}
     checks = audit.mart_invariants(silver, built, _valid(spark, root), _table(spark, root, S.BUREAU))
     return audit.fail_on_false(checks)
@@ -306,3 +306,89 @@ def default_risk_scoring(spark, root):
 
 def default_model_evaluation(spark, root):
     return scoring.evaluate_default_model(dm_risque(spark, root))
+
+
+# Reference SQL (DuckDB) of the catalogue queries over the raw tables, used by
+# the tests to check the Spark plans against an independent engine.
+_VALID = quality.VALID_CTE_SQL
+_SILVER = silver_plan.SILVER_CTE_SQL
+_MARTS = f"{_SILVER}, {marts.DM_MARKETING_CTE_SQL}, {marts.DM_RISQUE_CTE_SQL}, {marts.DM_BI_CTE_SQL}"
+
+RANK_CREDIT_IN_REGION_SQL = f"WITH {_VALID}, {ranking.RANK_CTE_SQL} SELECT * FROM ranked"
+ATTACH_BUREAU_FEATURES_SQL = (
+    f"WITH {_VALID}, {features.BUREAU_FEATURES_CTE_SQL} SELECT v.*, bf.nb_credits_externes, bf.total_days_credit "
+    "FROM valid v LEFT JOIN bf ON bf.SK_ID_CURR = v.SK_ID_CURR"
+)
+ATTACH_PAYMENT_FEATURES_SQL = (
+    f"WITH {_VALID}, {features.PAYMENT_FEATURES_CTE_SQL} SELECT v.*, pf.avg_payment, pf.nb_paiements "
+    "FROM valid v LEFT JOIN pf ON pf.SK_ID_CURR = v.SK_ID_CURR"
+)
+SILVER_CREDITS_SQL = silver_plan.SILVER_CREDITS_SQL
+WITHOUT_CREDIT_HISTORY_SQL = f"WITH {_SILVER} SELECT * FROM silver WHERE nb_credits_externes IS NULL"
+PROJECT_COLUMNS_SQL = f"WITH {_SILVER} SELECT {', '.join(S.RISQUE_COLUMNS)} FROM silver"
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM installments_payments"
+STAMP_INGEST_DATE_SQL = (
+    f"SELECT *, CAST({silver_plan.CATALOGUE_INGEST_DATE.year} AS INTEGER) AS year, "
+    f"CAST({silver_plan.CATALOGUE_INGEST_DATE.month} AS INTEGER) AS month, "
+    f"CAST({silver_plan.CATALOGUE_INGEST_DATE.day} AS INTEGER) AS day FROM bureau"
+)
+DM_MARKETING_SQL = f"WITH {_MARTS} SELECT * FROM dm_marketing"
+DM_RISQUE_SQL = f"WITH {_MARTS} SELECT * FROM dm_risque"
+DM_BI_SQL = f"WITH {_VALID}, {marts.DM_BI_CTE_SQL} SELECT * FROM dm_bi"
+
+_APP_RIGHT = {
+    S.BUREAU: ("SK_ID_BUREAU", "CREDIT_ACTIVE", "CREDIT_CURRENCY", "DAYS_CREDIT", "CREDIT_DAY_OVERDUE",
+               "DAYS_CREDIT_ENDDATE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "CREDIT_TYPE"),
+    S.PREVIOUS: ("SK_ID_PREV", "NAME_CONTRACT_TYPE", "AMT_APPLICATION", "AMT_CREDIT", "AMT_ANNUITY",
+                 "NAME_CONTRACT_STATUS", "DAYS_DECISION", "CNT_PAYMENT"),
+    S.INSTALLMENTS: ("SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
+                     "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT"),
+    S.CARDS: ("SK_ID_PREV", "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_CURRENT",
+              "NAME_CONTRACT_STATUS", "SK_DPD"),
+    S.POS_CASH: ("SK_ID_PREV", "MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS",
+                 "SK_DPD", "SK_DPD_DEF"),
+}
+APPLICANT_BUREAU_SQL = f"WITH {_VALID} {history.detail_sql(S.BUREAU, _APP_RIGHT[S.BUREAU])}"
+APPLICANT_PREVIOUS_SQL = (
+    f"WITH {_VALID} "
+    f"{history.detail_sql(S.PREVIOUS, _APP_RIGHT[S.PREVIOUS], ('NAME_CONTRACT_TYPE', 'AMT_CREDIT', 'AMT_ANNUITY'))}"
+)
+APPLICANT_INSTALLMENTS_SQL = f"WITH {_VALID} {history.detail_sql(S.INSTALLMENTS, _APP_RIGHT[S.INSTALLMENTS])}"
+APPLICANT_CARDS_SQL = f"WITH {_VALID} {history.detail_sql(S.CARDS, _APP_RIGHT[S.CARDS])}"
+APPLICANT_POS_CASH_SQL = f"WITH {_VALID} {history.detail_sql(S.POS_CASH, _APP_RIGHT[S.POS_CASH])}"
+BUREAU_WITH_BALANCES_SQL = (
+    "SELECT b.*, h.MONTHS_BALANCE, h.STATUS FROM bureau b LEFT JOIN bureau_balance h ON h.SK_ID_BUREAU = b.SK_ID_BUREAU"
+)
+ORPHAN_HISTORY_ROWS_SQL = f"WITH {_VALID} {history.ORPHAN_HISTORY_ROWS_SQL}"
+APPLICANT_HISTORY_COUNTS_SQL = f"WITH {_VALID} {history.APPLICANT_HISTORY_COUNTS_SQL}"
+
+PORTFOLIO_KPIS_SQL = f"WITH {_MARTS} {reports.PORTFOLIO_KPIS_SQL}"
+FORMAT_KPIS_SQL = f"WITH {_MARTS} {reports.FORMAT_KPIS_SQL}"
+PROSPECT_PROFILE_SQL = f"WITH {_MARTS} {reports.PROSPECT_PROFILE_SQL}"
+DEFAULT_DISTRIBUTION_SQL = f"WITH {_MARTS} {reports.DEFAULT_DISTRIBUTION_SQL}"
+DEFAULT_SHARE_SQL = f"WITH {_MARTS} {reports.DEFAULT_SHARE_SQL}"
+LABEL_TARGET_SQL = f"WITH {_MARTS} {reports.LABEL_TARGET_SQL}"
+RISK_PROFILE_SQL = f"WITH {_MARTS} {reports.RISK_PROFILE_SQL}"
+RISK_INDICATORS_LONG_SQL = f"WITH {_MARTS} {reports.RISK_INDICATORS_LONG_SQL}"
+CREDIT_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.CREDIT_BY_CONTRACT_SQL}"
+DEFAULT_RATE_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.DEFAULT_RATE_BY_CONTRACT_SQL}"
+SORT_BY_EXPOSURE_SQL = f"WITH {_MARTS} {reports.SORT_BY_EXPOSURE_SQL}"
+
+MARKETING_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_marketing', paging.MARKETING_ORDER)}"
+RISQUE_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_risque', paging.RISQUE_ORDER)}"
+BI_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_bi', paging.BI_ORDER)}"
+PREVIEW_SQL = (
+    "SELECT * FROM application_train ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in S.APPLICATION_COLUMNS)
+    + " LIMIT 5"
+)
+_AUDIT_STAGES = (*[(t, t) for t in S.SOURCE_TABLES], ("validated_applications", "valid"), (S.SILVER, "silver"),
+                 (S.DM_MARKETING, S.DM_MARKETING), (S.DM_RISQUE, S.DM_RISQUE), (S.DM_BI, S.DM_BI))
+ROW_COUNT_AUDIT_SQL = f"WITH {_MARTS} " + " UNION ALL ".join(
+    f"SELECT '{label}' AS table_name, count(*) AS row_count FROM {cte}" for label, cte in _AUDIT_STAGES
+)
+MART_INVARIANTS_CHECK_SQL = (
+    "SELECT * FROM (VALUES ('silver_key_unique', true), ('risque_rows_equal_silver', true), "
+    "('bi_clients_sum_equal_silver', true), ('marketing_equals_no_bureau_applicants', true), "
+    "('pages_tile_marts', true)) t(check_name, passed)"
+)
