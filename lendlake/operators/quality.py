@@ -35,24 +35,27 @@ RULE_NAMES = {
 }
 
 
-def _holds(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
-
-
+# The rule predicates are plain comparisons, which are NULL for a NULL value; a
+# filter drops such rows, and plain comparisons are what the Parquet reader can
+# push into the scan. Negations go through `_broken`, where NULL counts as broken.
 def key_present(key: str = KEY) -> Column:
     return F.col(key).isNotNull()
 
 
 def credit_positive(col: str = CREDIT) -> Column:
-    return _holds(F.col(col) > 0)
+    return F.col(col) > 0
 
 
 def target_binary(col: str = TARGET) -> Column:
-    return _holds(F.col(col).isin(0, 1))
+    return F.col(col).isin(0, 1)
 
 
 def income_positive(col: str = INCOME) -> Column:
-    return _holds(F.col(col) > 0)
+    return F.col(col) > 0
+
+
+def _broken(rule: Column) -> Column:
+    return ~F.coalesce(rule, F.lit(False))
 
 
 def require_key(df: DataFrame, key: str = KEY) -> DataFrame:
@@ -78,10 +81,10 @@ def require_positive_income(df: DataFrame, col: str = INCOME) -> DataFrame:
 def first_broken_rule(key: str = KEY) -> Column:
     """Number of the first row rule (1, 3, 4, 5) that a row breaks, NULL if none."""
     return (
-        F.when(~key_present(key), F.lit(1))
-        .when(~credit_positive(), F.lit(3))
-        .when(~target_binary(), F.lit(4))
-        .when(~income_positive(), F.lit(5))
+        F.when(_broken(key_present(key)), F.lit(1))
+        .when(_broken(credit_positive()), F.lit(3))
+        .when(_broken(target_binary()), F.lit(4))
+        .when(_broken(income_positive()), F.lit(5))
     )
 
 

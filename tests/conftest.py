@@ -22,6 +22,11 @@ TABLES = (
 )
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame."""
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
