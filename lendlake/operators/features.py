@@ -43,7 +43,7 @@ def attach_payment_features(apps: DataFrame, payments: DataFrame, key: str = KEY
     return apps.join(payment_features(payments.where(F.col(key).isNotNull()), key), on=key, how="left")
 
 
-# Reference SQL (DuckDB), used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 BUREAU_FEATURES_CTE_SQL = (
     "bf AS (SELECT SK_ID_CURR, count(SK_ID_BUREAU) AS nb_credits_externes, "
     "CAST(sum(DAYS_CREDIT) AS BIGINT) AS total_days_credit FROM bureau GROUP BY SK_ID_CURR)"

@@ -140,7 +140,7 @@ def applicant_history_counts(valid: DataFrame, tables: dict[str, DataFrame]) ->
     return out.select(KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in order])
 
 
-# Reference SQL (DuckDB); the CTE `valid` is `quality.VALID_CTE_SQL`.
+# Expected-result SQL (DuckDB); the CTE `valid` is `quality.VALID_CTE_SQL`.
 def detail_sql(table: str, right_columns: Sequence[str], prefix_columns: Sequence[str] = ()) -> str:
     cols = ", ".join(f"h.{c} AS {PREVIOUS_PREFIX}{c}" if c in prefix_columns else f"h.{c}" for c in right_columns)
     return f"SELECT v.*, {cols} FROM valid v LEFT JOIN {table} h ON h.SK_ID_CURR = v.SK_ID_CURR"

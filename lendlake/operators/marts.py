@@ -64,7 +64,7 @@ def dm_bi(applicants: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB); the CTE `silver` is `plans.silver.SILVER_CTE_SQL`.
+# Expected-result SQL (DuckDB); the CTE `silver` is `plans.silver.SILVER_CTE_SQL`.
 DM_MARKETING_CTE_SQL = (
     "dm_marketing AS (SELECT DISTINCT " + ", ".join(MARKETING_COLUMNS) + " FROM silver WHERE nb_credits_externes IS NULL)"
 )

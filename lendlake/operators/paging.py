@@ -72,6 +72,6 @@ def keys_unique(mart: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def page_sql(mart: str, order_by: Sequence[str], page: int = DEFAULT_PAGE, size: int = DEFAULT_SIZE) -> str:
-    """Reference SQL (DuckDB) of one page of a mart CTE."""
+    """Expected-result SQL (DuckDB) of one page of a mart CTE."""
     order = ", ".join(f"{c} ASC NULLS LAST" for c in order_by)
     return f"SELECT * FROM {mart} ORDER BY {order} LIMIT {size} OFFSET {(page - 1) * size}"

@@ -165,7 +165,7 @@ def duplicate_applicants(raw: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw application table, used by the tests.
+# Expected-result SQL (DuckDB) over the raw application table, used by the tests.
 _OTHER_COLUMNS = [c for c in APPLICATION_COLUMNS if c != KEY]
 _SURVIVOR_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _OTHER_COLUMNS)
 ROW_RULES_SQL = "SK_ID_CURR IS NOT NULL AND AMT_CREDIT > 0 AND TARGET IN (0, 1) AND AMT_INCOME_TOTAL > 0"

@@ -131,7 +131,7 @@ def approx_credit_quantiles_by_region(valid: DataFrame, accuracy: int = 10_000)
     )
 
 
-# Reference SQL (DuckDB); the CTE `valid` is `quality.VALID_CTE_SQL`.
+# Expected-result SQL (DuckDB); the CTE `valid` is `quality.VALID_CTE_SQL`.
 RANK_CTE_SQL = (
     "ranked AS (SELECT SK_ID_CURR, REGION_POPULATION_RELATIVE, AMT_CREDIT, "
     "CAST(rank() OVER (PARTITION BY REGION_POPULATION_RELATIVE ORDER BY AMT_CREDIT DESC) AS INTEGER) "

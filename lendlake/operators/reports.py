@@ -121,7 +121,7 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the marts as CTEs.
+# Expected-result SQL (DuckDB) over the marts as CTEs.
 PORTFOLIO_KPIS_SQL = (
     "SELECT count(*) AS total, CAST(sum(TARGET) AS BIGINT) AS defauts, avg(AMT_CREDIT) AS avg_credit, "
     "avg(AMT_INCOME_TOTAL) AS avg_income FROM dm_risque"

@@ -308,7 +308,7 @@ def default_model_evaluation(spark, root):
     return scoring.evaluate_default_model(dm_risque(spark, root))
 
 
-# Reference SQL (DuckDB) of the catalogue queries over the raw tables, used by
+# Expected-result SQL (DuckDB) of the catalogue queries over the raw tables, used by
 # the tests to check the Spark plans against an independent engine.
 _VALID = quality.VALID_CTE_SQL
 _SILVER = silver_plan.SILVER_CTE_SQL

@@ -81,7 +81,7 @@ def read_silver(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def silver_cte_sql(ingest_date: dt.date = CATALOGUE_INGEST_DATE) -> str:
-    """Reference SQL (DuckDB) of silver as CTEs `valid`, `ranked`, `bf`, `pf`, `silver`."""
+    """Expected-result SQL (DuckDB) of silver as CTEs `valid`, `ranked`, `bf`, `pf`, `silver`."""
     return (
         f"{VALID_CTE_SQL}, {RANK_CTE_SQL}, {BUREAU_FEATURES_CTE_SQL}, {PAYMENT_FEATURES_CTE_SQL}, "
         "silver AS (SELECT v.*, "

@@ -1,4 +1,4 @@
-"""Every catalogue query that has reference SQL gives the same rows as DuckDB
+"""Every catalogue query that has expected-result SQL gives the same rows as DuckDB
 running that SQL over the same tables, on the regular tables and on the small
 copy full of NULLs, repeats and repeated keys."""
 
