@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.functions import schemas as S
 from lendlake.operators import audit, features, history, marts, paging, quality, ranking, reports, scoring
 from lendlake.plans import silver as silver_plan
+from lendlake.plans import validation as validation_plan
 from lendlake.session import work_folder
 from lendlake.sources.files import parquet_scan, read_source_table, table_path
 from lendlake.sources.sinks import managed_table_sink as write_managed_table
@@ -77,11 +78,9 @@ def validated_applications(spark, root):
 
 def validation_rejects(spark, root):
     """Rejected rows, stored in a quarantine table apart from the valid rows."""
-    raw = _table(spark, root, S.APPLICATIONS)
     folder = work_folder(spark, "validation")
-    write_parquet(quality.validated_applications(raw), table_path(folder, "valid"))
-    write_parquet(quality.validation_rejects(raw), table_path(folder, "rejects"))
-    return spark.read.parquet(table_path(folder, "rejects"))
+    validation_plan.quarantine(_table(spark, root, S.APPLICATIONS), folder)
+    return validation_plan.read_rejects(spark, folder)
 
 
 def validation_rule_counts(spark, root):

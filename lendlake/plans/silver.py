@@ -29,7 +29,7 @@ from lendlake.operators.features import BUREAU_FEATURES_CTE_SQL, PAYMENT_FEATURE
 from lendlake.operators.quality import VALID_CTE_SQL, validated_applications
 from lendlake.operators.ranking import RANK_CTE_SQL, rank_credit_in_region
 from lendlake.sources.files import parquet_scan
-from lendlake.sources.sinks import DEFAULT_FILES_PER_DATE, managed_table_sink, partitioned_parquet_sink, stamp_ingest_date
+from lendlake.sources.sinks import managed_table_sink, partitioned_parquet_sink, stamp_ingest_date
 
 # Ingest date the query catalogue stamps on its tables, so that its results are
 # reproducible; jobs take the run's date as an argument.
@@ -60,11 +60,13 @@ def store_silver(
     silver: DataFrame,
     path: str,
     table: str | None = CATALOG_TABLE,
-    files: int = DEFAULT_FILES_PER_DATE,
+    files: int | None = None,
 ) -> int:
     """Replace the date-partitioned silver table at `path` and, when `table` is
     given, the unpartitioned catalog copy. The catalog copy is filled from the
-    written files rather than by recomputing silver. Returns the rows written."""
+    written files rather than by recomputing silver. `files` caps the files per
+    date; by default there is one per task of the final stage, so the count
+    follows the data size. Returns the rows written."""
     rows = partitioned_parquet_sink(silver, path, files)
     if table:
         stored = read_silver(silver.sparkSession, path, silver.schema)

@@ -31,6 +31,25 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a run over about `input_bytes` of Parquet on
+    `cores` executor cores: scan splits and shuffle targets of `partition_bytes`
+    (which fit executor memory with room to spare), and initial shuffle
+    partitions of one per `partition_bytes` of input, at least two and at most
+    eight waves of tasks. Shuffles carry far less than the input after pruning
+    and map-side aggregation, adaptive execution merges partitions that come out
+    small, and the cap keeps the map-output bookkeeping (maps times reducers)
+    within what the driver handles."""
+    partitions = min(max(cores * 2, -(-input_bytes // partition_bytes)), cores * 8)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; set a private one only for a
     local session that has none."""

@@ -36,16 +36,18 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
 
-def partitioned_parquet_sink(df: DataFrame, path: str, files: int = DEFAULT_FILES_PER_DATE) -> int:
+def partitioned_parquet_sink(df: DataFrame, path: str, files: int | None = DEFAULT_FILES_PER_DATE) -> int:
     """Replace the table at `path` with `df`, laid out in year/month/day
     directories with at most `files` files per date. Returns the rows written.
 
-    The frame is spread over `files` partitions round-robin: the date columns
-    are constant within a run, so repartitioning by them would put every row in
-    one task.
+    With a number, the frame is spread over that many partitions round-robin:
+    the date columns are constant within a run, so repartitioning by them would
+    put every row in one task. With `files=None` the frame is written as it is
+    partitioned, one file per task, which is what large tables want: the number
+    of files then follows the data size instead of a fixed count.
     """
     spark = df.sparkSession
-    observed, observation = _observed(df.repartition(files))
+    observed, observation = _observed(df if files is None else df.repartition(files))
     with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
         observed.write.mode("overwrite").partitionBy(*DATE_COLUMNS).parquet(path)
     return int(observation.get["rows"])
