@@ -6,7 +6,9 @@ exact rank here avoids that:
 
 1. rows are counted per distinct (region, amount), a map-side combined
    aggregate, so a heavily repeated amount becomes one row;
-2. a quantile sketch per region cuts its distinct amounts into value buckets;
+2. a quantile sketch per region over its rows cuts the amounts into value
+   buckets of at most about n / buckets rows, hence at most that many distinct
+   amounts; the sketch reads the rows directly, so it runs alongside step 1;
 3. a window per (region, bucket) gives the count of larger amounts inside the
    bucket, and a window over the per-bucket totals (at most `buckets + 2` rows
    per region) gives the count in all higher buckets;
@@ -70,7 +72,7 @@ def rank_desc_within(
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
     with a strictly larger `value`, so ties share a rank and leave gaps."""
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    binned = _with_bucket(counts, group, value, _boundaries(counts, group, value, buckets, accuracy))
+    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, accuracy))
     larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

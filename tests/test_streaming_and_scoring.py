@@ -14,7 +14,7 @@ from lendlake.operators import features, quality, scoring
 from lendlake.plans import queries as Q
 from lendlake.sources import files
 from lendlake.streaming.bronze import start_bronze_ingest
-from lendlake.streaming.payments import current_payment_features, start_payment_features
+from lendlake.streaming.payments import compact_payment_features, current_payment_features, start_payment_features
 
 DATE = dt.date(2024, 5, 17)
 
@@ -35,9 +35,12 @@ def test_streaming_payment_features_survive_a_restart(spark, scratch_dir):
     staged = os.path.join(folder, "staged")
     payments.repartition(5).write.parquet(staged)
     table, checkpoint = os.path.join(folder, "features"), os.path.join(folder, "checkpoint")
+    snapshots = []
     for _ in _waves(staged, os.path.join(folder, "landing"), ".parquet"):
         stream = spark.readStream.schema(payments.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "landing"))
         start_payment_features(stream, table, checkpoint).awaitTermination()
+        snapshots.append(compact_payment_features(spark, table))
+    assert snapshots[0] is not None and snapshots[1] > snapshots[0]
     got = current_payment_features(spark, table)
     want = features.payment_features(payments)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
@@ -75,7 +78,8 @@ def test_default_model_scores_every_applicant(spark):
 def test_identical_features_get_identical_scores(spark):
     mart = Q.dm_risque(spark, data_dir("sf0.001"))
     model = scoring.train_default_model(mart)
-    twin = mart.limit(1).unionByName(mart.limit(1).selectExpr("SK_ID_CURR + 1000000000000 AS SK_ID_CURR", *mart.columns[1:]))
+    first = mart.orderBy("SK_ID_CURR").limit(1)
+    twin = first.unionByName(first.selectExpr("SK_ID_CURR + 1000000000000 AS SK_ID_CURR", *mart.columns[1:]))
     scores = [r.p_default for r in scoring.score(model, twin).collect()]
     assert len(scores) == 2 and scores[0] == scores[1]
 
