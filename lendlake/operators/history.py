@@ -2,12 +2,21 @@
 and rows pointing at no known applicant or credit.
 
 History tables are skewed: one bulk servicing account holds a tenth of all
-instalment rows. A left outer sort-merge join cannot split a hot key on its
-right side, so each detail view is written as an inner join (whose skewed
-partitions adaptive execution splits on either side) plus the applicants that
-have no match, found by an anti join against the distinct history keys. Counts
-aggregate each history table per key before any join, which collapses hot keys
-map-side.
+instalment rows, and a key may hold far more. A plain join sends all rows of a
+key to one task, so each detail view is written as
+
+- an inner join for ordinary keys,
+- a salted inner join for hot keys: their history rows are spread over `salts`
+  tasks by a salt computed from the row and its input partition (so a retried
+  task computes the same salt), and the few matching applicant rows are
+  replicated once per salt value,
+- the applicants without any history row, by an anti join on the distinct keys.
+
+Hot keys are found from the per-key row counts, which also give the distinct
+keys; they are keys with at least `hot_rows` rows, so there are at most
+`rows / hot_rows` of them and the broadcast key list has that size bound.
+Counts aggregate each history table per key before any join, which collapses
+hot keys map-side.
 """
 
 from __future__ import annotations
@@ -31,18 +40,43 @@ from lendlake.functions.schemas import (
 
 # Prefix for earlier-loan columns whose names clash with the applicant's.
 PREVIOUS_PREFIX = "prev_"
+# A key with at least this many history rows is spread over `DEFAULT_SALTS`
+# tasks instead of one: about 100 MB of rows, one comfortable task's worth.
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_SALTS = 64
 
 
-def left_join_with_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def _salt(columns: Sequence[str], salts: int):
+    """A salt in [0, salts) that depends only on the row and its input
+    partition, so a recomputed partition gets the same salts."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]), F.lit(salts))
+
+
+def left_join_with_nulls(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
     """`left LEFT JOIN right USING (key)` with the left columns first, then the
     right side's without the key. Every matching right row counts; a left row
-    without a match, or with a NULL key, appears once with NULL right columns."""
+    without a match, or with a NULL key, appears once with NULL right columns.
+    Right-side keys with at least `hot_rows` rows are joined salted over
+    `salts` tasks."""
     right_cols = [c for c in right.columns if c != key]
     keyed = right.where(F.col(key).isNotNull())
-    matched = left.join(keyed, on=key, how="inner").select(*left.columns, *right_cols)
-    right_keys = keyed.select(key).distinct()
+    per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(per_key.where(F.col("_rows") >= hot_rows).select(key))
+
+    cold = left.join(hot, on=key, how="left_anti").join(keyed.join(hot, on=key, how="left_anti"), on=key, how="inner")
+    hot_right = keyed.join(hot, on=key, how="left_semi").withColumn("_salt", _salt(right.columns, salts))
+    hot_left = left.join(hot, on=key, how="left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = hot_left.join(hot_right, on=[key, "_salt"], how="inner")
+    matched = cold.select(*left.columns, *right_cols).unionByName(spread.select(*left.columns, *right_cols))
+
     fields = {f.name: f.dataType for f in right.schema.fields}
-    unmatched = left.join(right_keys, on=key, how="left_anti").select(
+    unmatched = left.join(per_key.select(key), on=key, how="left_anti").select(
         *left.columns, *[F.lit(None).cast(fields[c]).alias(c) for c in right_cols]
     )
     return matched.unionByName(unmatched)
@@ -54,6 +88,7 @@ def detail_view(
     key: str = KEY,
     prefix: str | None = None,
     drop: Sequence[str] = DATE_COLUMNS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Each applicant with each of its history rows, as a writable table: the
     history's ingest-date stamp is dropped, and its other columns whose names
@@ -63,7 +98,7 @@ def detail_view(
     if clashes and not prefix:
         raise ValueError(f"columns {clashes} exist on both sides; give a prefix for the history side")
     right = right.select(*[F.col(c).alias(f"{prefix}{c}") if c in clashes else F.col(c) for c in right.columns])
-    return left_join_with_nulls(apps, right, key)
+    return left_join_with_nulls(apps, right, key, hot_rows)
 
 
 def applicant_bureau(apps: DataFrame, bureau: DataFrame) -> DataFrame:

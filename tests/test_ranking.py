@@ -98,3 +98,4 @@ def test_approx_quantiles_positions(spark, skewed):
             target = math.ceil(q * n)
             lo, hi = amounts[max(0, target - 1 - slack)], amounts[min(n - 1, target - 1 + slack)]
             assert lo <= value <= hi
+
