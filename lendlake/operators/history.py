@@ -37,19 +37,10 @@ from lendlake.functions.schemas import (
     POS_CASH,
     PREVIOUS,
 )
+from lendlake.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, hot_keys, salted_join
 
 # Prefix for earlier-loan columns whose names clash with the applicant's.
 PREVIOUS_PREFIX = "prev_"
-# A key with at least this many history rows is spread over `DEFAULT_SALTS`
-# tasks instead of one: about 100 MB of rows, one comfortable task's worth.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_SALTS = 64
-
-
-def _salt(columns: Sequence[str], salts: int):
-    """A salt in [0, salts) that depends only on the row and its input
-    partition, so a recomputed partition gets the same salts."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]), F.lit(salts))
 
 
 def left_join_with_nulls(
@@ -67,14 +58,10 @@ def left_join_with_nulls(
     right_cols = [c for c in right.columns if c != key]
     keyed = right.where(F.col(key).isNotNull())
     per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(per_key.where(F.col("_rows") >= hot_rows).select(key))
-
+    hot = F.broadcast(hot_keys(per_key, [key], "_rows", hot_rows))
     cold = left.join(hot, on=key, how="left_anti").join(keyed.join(hot, on=key, how="left_anti"), on=key, how="inner")
-    hot_right = keyed.join(hot, on=key, how="left_semi").withColumn("_salt", _salt(right.columns, salts))
-    hot_left = left.join(hot, on=key, how="left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = hot_left.join(hot_right, on=[key, "_salt"], how="inner")
+    spread = salted_join(left, keyed, key, hot, salts)
     matched = cold.select(*left.columns, *right_cols).unionByName(spread.select(*left.columns, *right_cols))
-
     fields = {f.name: f.dataType for f in right.schema.fields}
     unmatched = left.join(per_key.select(key), on=key, how="left_anti").select(
         *left.columns, *[F.lit(None).cast(fields[c]).alias(c) for c in right_cols]

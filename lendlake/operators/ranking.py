@@ -7,14 +7,16 @@ exact rank here avoids that:
 1. rows are counted per distinct (region, amount), a map-side combined
    aggregate, so a heavily repeated amount becomes one row;
 2. a quantile sketch per region over its rows cuts the amounts into value
-   buckets of at most about n / buckets rows, hence at most that many distinct
-   amounts; the sketch reads the rows directly, so it runs alongside step 1;
+   buckets; their number follows the largest region so that a bucket holds
+   about two million distinct amounts, one task's comfortable sort;
 3. a window per (region, bucket) gives the count of larger amounts inside the
    bucket, and a window over the per-bucket totals (at most `buckets + 2` rows
    per region) gives the count in all higher buckets;
 4. the rank, 1 plus the count of strictly larger amounts, is joined back to the
-   rows on (region, amount) with NULL-safe keys; adaptive execution splits a
-   skewed join partition if one pair holds very many rows.
+   rows on (region, amount) with NULL-safe keys.
+
+Each of the joins is a `skew.lookup_join`: a region, bucket or amount with very
+many rows gets its lookup row by broadcast, so no key is gathered in one task.
 
 The bucketing only spreads the sort work: ranks equal those of the plain window,
 ties sharing a rank and leaving gaps. NaN counts above every number and all NaNs
@@ -33,6 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.schemas import CREDIT, KEY, RANK, REGION
+from lendlake.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+
+# Distinct amounts a bucket of the exact rank holds, about: one task sorts one
+# bucket, and two million (amount, count) pairs sort comfortably in memory.
+DEFAULT_BUCKET_VALUES = 2_000_000
+MAX_BUCKETS = 65_536
 
 
 def _bucket(value: Column, bounds: Column) -> Column:
@@ -43,22 +51,31 @@ def _bucket(value: Column, bounds: Column) -> Column:
 
 
 def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> DataFrame:
-    """Per group, `buckets + 1` approximate quantiles of the non-NaN values."""
+    """Per group, the distinct values among `buckets + 1` approximate quantiles
+    of its non-NaN values: at most `buckets + 1`, and at most the group's own
+    number of distinct values."""
     fractions = [i / buckets for i in range(buckets + 1)]
     numbers = F.when(~F.isnan(value), F.col(value).cast("double"))
-    return df.groupBy(F.col(group).alias("_g")).agg(F.percentile_approx(numbers, fractions, accuracy).alias("_bounds"))
+    sketch = F.array_distinct(F.percentile_approx(numbers, fractions, accuracy))
+    return df.groupBy(group).agg(sketch.alias("_bounds"))
+
+
+def _with_bucket(df: DataFrame, group: str, value: str, bounds: DataFrame, hot_rows: int) -> DataFrame:
+    joined = lookup_join(df, bounds, [group], hot_rows=hot_rows)
+    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"))).drop("_bounds")
 
 
-def _with_bucket(df: DataFrame, group: str, value: str, bounds: DataFrame) -> DataFrame:
-    joined = df.join(bounds, df[group].eqNullSafe(bounds["_g"]), "left")
-    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"))).drop("_g", "_bounds")
+def _bucket_totals(binned: DataFrame, group: str, weight: Column) -> DataFrame:
+    """Per (group, bucket): `_t`, the summed weight of the bucket, and
+    `_above_b`, the summed weight of all higher buckets of the group."""
+    totals = binned.groupBy(group, "_b").agg(F.sum(weight).alias("_t"))
+    higher = Window.partitionBy(group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn("_above_b", F.coalesce(F.sum("_t").over(higher), F.lit(0)))
 
 
-def _higher_bucket_counts(binned: DataFrame, group: str, weight: Column) -> DataFrame:
-    """Per (group, bucket): `_above_b`, the summed weight of all higher buckets."""
-    totals = binned.groupBy(F.col(group).alias("_g"), F.col("_b").alias("_tb")).agg(F.sum(weight).alias("_t"))
-    higher = Window.partitionBy("_g").orderBy(F.col("_tb").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.withColumn("_above_b", F.coalesce(F.sum("_t").over(higher), F.lit(0))).drop("_t")
+def bucket_count(largest_group: int, target: int, most: int = MAX_BUCKETS) -> int:
+    """Buckets needed for about `target` values per bucket in the largest group."""
+    return max(2, min(most, -(-largest_group // target)))
 
 
 def rank_desc_within(
@@ -66,28 +83,39 @@ def rank_desc_within(
     group: str,
     value: str,
     out: str,
-    buckets: int = 256,
-    accuracy: int = 10_000,
+    target: int = DEFAULT_BUCKET_VALUES,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
-    with a strictly larger `value`, so ties share a rank and leave gaps."""
+    with a strictly larger `value`, so ties share a rank and leave gaps.
+
+    The number of buckets follows the largest group, read by one small job, so
+    that a bucket holds about `target` distinct values whatever the data size.
+    """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, accuracy))
+    largest = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_pairs")).agg(F.max("_pairs")).first()[0] or 0
+    buckets = bucket_count(largest, target)
+    bounds = _boundaries(df, group, value, buckets, 4 * buckets)
+    binned = _with_bucket(counts, group, value, bounds, hot_rows)
     larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     binned = binned.withColumn("_above_in", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-    higher = _higher_bucket_counts(binned, group, F.col("_n"))
-    ranked = binned.join(higher, binned[group].eqNullSafe(higher["_g"]) & (binned["_b"] == higher["_tb"])).select(
-        F.col(group).alias("_rg"),
-        F.col(value).alias("_rv"),
-        (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out),
+    higher = _bucket_totals(binned, group, F.col("_n")).select(group, "_b", "_above_b")
+    ranked = lookup_join(binned, higher, [group, "_b"], hot_rows=hot_rows).select(
+        group, value, (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out)
     )
-    cond = df[group].eqNullSafe(ranked["_rg"]) & df[value].eqNullSafe(ranked["_rv"])
-    return df.join(ranked, cond, "inner").drop("_rg", "_rv")
+    return lookup_join(df, ranked, [group, value], counts=counts.withColumnRenamed("_n", "_rows"), hot_rows=hot_rows)
 
 
-def approx_rank_desc_within(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
+def approx_rank_desc_within(
+    df: DataFrame,
+    group: str,
+    value: str,
+    out: str,
+    relative_error: float = 0.01,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Adds `out`, an approximation of `rank_desc_within` that is at least 1,
     equal for equal values, never larger for a larger value, and off by at most
     `floor(relative_error * n)` for a group of n rows.
@@ -95,18 +123,16 @@ def approx_rank_desc_within(df: DataFrame, group: str, value: str, out: str, rel
     Boundaries sit at `4 / relative_error` evenly spaced quantiles of a sketch
     with rank error `relative_error / 400`, so a bucket holds at most about
     0.26% of its group. A group smaller than the sketch's exact range gets every
-    one of its values as a boundary and is ranked exactly.
+    one of its values as a boundary and is ranked exactly. Nothing is sorted:
+    the work is two aggregates and two lookups.
     """
     buckets = math.ceil(4 / relative_error)
     accuracy = math.ceil(400 / relative_error)
-    binned = _with_bucket(df, group, value, _boundaries(df, group, value, buckets, accuracy))
-    higher = _higher_bucket_counts(binned, group, F.lit(1))
-    cond = binned[group].eqNullSafe(higher["_g"]) & (binned["_b"] == higher["_tb"])
-    return (
-        binned.join(higher, cond, "inner")
-        .withColumn(out, (F.lit(1) + F.col("_above_b")).cast("int"))
-        .drop("_g", "_tb", "_above_b", "_b")
-    )
+    binned = _with_bucket(df, group, value, _boundaries(df, group, value, buckets, accuracy), hot_rows)
+    totals = _bucket_totals(binned, group, F.lit(1))
+    counts = totals.select(group, "_b", F.col("_t").alias("_rows"))
+    ranked = lookup_join(binned, totals.select(group, "_b", "_above_b"), [group, "_b"], counts=counts, hot_rows=hot_rows)
+    return ranked.withColumn(out, (F.lit(1) + F.col("_above_b")).cast("int")).drop("_b", "_above_b")
 
 
 def rank_credit_in_region(valid: DataFrame) -> DataFrame:

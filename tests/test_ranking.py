@@ -36,14 +36,20 @@ def skewed(spark):
     return spark.createDataFrame(rows, "SK_ID_CURR bigint, REGION_POPULATION_RELATIVE double, AMT_CREDIT double")
 
 
+def test_bucket_count_follows_the_largest_group():
+    assert ranking.bucket_count(10, 2_000_000) == 2
+    assert ranking.bucket_count(3 * 10**11, 2_000_000) == ranking.MAX_BUCKETS
+    assert ranking.bucket_count(10**8, 2_000_000) == 50
+
+
 def window_ranks(df):
     w = Window.partitionBy("REGION_POPULATION_RELATIVE").orderBy(F.col("AMT_CREDIT").desc())
     return {r.SK_ID_CURR: r.rk for r in df.select("SK_ID_CURR", F.rank().over(w).alias("rk")).collect()}
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 256])
-def test_bucketed_rank_equals_window_rank(skewed, buckets):
-    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=buckets)
+@pytest.mark.parametrize("target,hot_rows", [(1, 1_000_000), (50, 1), (1_000, 500), (2_000_000, 1_000_000)])
+def test_bucketed_rank_equals_window_rank(skewed, target, hot_rows):
+    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", target=target, hot_rows=hot_rows)
     assert got.count() == skewed.count()
     assert {r.SK_ID_CURR: r.rk for r in got.collect()} == window_ranks(skewed)
 
@@ -70,8 +76,9 @@ def _check_approx(rows, exact):
         assert all(a[1] >= b[1] for a, b in zip(numbers, numbers[1:]))
 
 
-def test_approx_rank_within_one_percent(skewed):
-    got = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region")
+@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
+def test_approx_rank_within_one_percent(skewed, hot_rows):
+    got = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region", hot_rows=hot_rows)
     assert got.count() == skewed.count()
     _check_approx(got.collect(), window_ranks(skewed))
 
