@@ -6,25 +6,25 @@ exact rank here avoids that:
 
 1. rows are counted per distinct (region, amount), a map-side combined
    aggregate, so a heavily repeated amount becomes one row;
-2. a quantile sketch per region over its rows cuts the amounts into value
-   buckets; their number follows the largest region so that a bucket holds
-   about two million distinct amounts, one task's comfortable sort;
-3. a window per (region, bucket) gives the count of larger amounts inside the
-   bucket, and a window over the per-bucket totals (at most `buckets + 2` rows
-   per region) gives the count in all higher buckets;
+2. the pairs are range-partitioned on (region, amount descending) with Spark's
+   sampling range partitioner, so every partition holds a contiguous slice of
+   about the same number of pairs however the regions are skewed; the
+   partition is the pair's bucket;
+3. a window per (bucket, region) gives the count of larger amounts inside the
+   bucket, and a window over the per-(region, bucket) totals, at most one row
+   per bucket and region, gives the count in the region's earlier buckets;
 4. the rank, 1 plus the count of strictly larger amounts, is joined back to the
-   rows on (region, amount) with NULL-safe keys.
+   rows on (region, amount) with NULL-safe keys, through `skew.lookup_join`, so
+   an amount repeated on very many rows gets its rank by broadcast.
 
-Each of the joins is a `skew.lookup_join`: a region, bucket or amount with very
-many rows gets its lookup row by broadcast, so no key is gathered in one task.
+Ranks equal those of the plain window, ties sharing a rank and leaving gaps.
+NaN counts above every number and all NaNs tie, as in Spark's ordering of
+doubles.
 
-The bucketing only spreads the sort work: ranks equal those of the plain window,
-ties sharing a rank and leaving gaps. NaN counts above every number and all NaNs
-tie, as in Spark's ordering of doubles.
-
-The approximate rank skips step 3's inner window and the join on amounts: it is
-1 plus the exact row count of all higher buckets of a row-level sketch, which is
-off by at most the rows of the row's own bucket.
+The approximate rank needs an error relative to each region's size, so its
+buckets come from a quantile sketch per region instead: the rank is 1 plus the
+exact row count of the region's higher buckets, off by at most the rows of the
+row's own bucket, and nothing is sorted.
 """
 
 from __future__ import annotations
@@ -37,11 +37,6 @@ from pyspark.sql import functions as F
 from lendlake.functions.schemas import CREDIT, KEY, RANK, REGION
 from lendlake.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 
-# Distinct amounts a bucket of the exact rank holds, about: one task sorts one
-# bucket, and two million (amount, count) pairs sort comfortably in memory.
-DEFAULT_BUCKET_VALUES = 2_000_000
-MAX_BUCKETS = 65_536
-
 
 def _bucket(value: Column, bounds: Column) -> Column:
     """Bucket of a value: the number of boundaries at or below it. NaN, which
@@ -73,38 +68,34 @@ def _bucket_totals(binned: DataFrame, group: str, weight: Column) -> DataFrame:
     return totals.withColumn("_above_b", F.coalesce(F.sum("_t").over(higher), F.lit(0)))
 
 
-def bucket_count(largest_group: int, target: int, most: int = MAX_BUCKETS) -> int:
-    """Buckets needed for about `target` values per bucket in the largest group."""
-    return max(2, min(most, -(-largest_group // target)))
-
-
 def rank_desc_within(
     df: DataFrame,
     group: str,
     value: str,
     out: str,
-    target: int = DEFAULT_BUCKET_VALUES,
+    buckets: int | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
     with a strictly larger `value`, so ties share a rank and leave gaps.
 
-    The number of buckets follows the largest group, read by one small job, so
-    that a bucket holds about `target` distinct values whatever the data size.
+    `buckets` is the number of ranges the distinct (group, value) pairs are cut
+    into; by default the session's shuffle partition count, which is sized for
+    the data.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_pairs")).agg(F.max("_pairs")).first()[0] or 0
-    buckets = bucket_count(largest, target)
-    bounds = _boundaries(df, group, value, buckets, 4 * buckets)
-    binned = _with_bucket(counts, group, value, bounds, hot_rows)
-    larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
+    order = [F.col(group).asc_nulls_first(), F.col(value).desc()]
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    binned = ranged.withColumn("_b", F.spark_partition_id())
+    larger_in_bucket = Window.partitionBy("_b", group).orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     binned = binned.withColumn("_above_in", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-    higher = _bucket_totals(binned, group, F.col("_n")).select(group, "_b", "_above_b")
-    ranked = lookup_join(binned, higher, [group, "_b"], hot_rows=hot_rows).select(
-        group, value, (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out)
-    )
+    totals = binned.groupBy(F.col(group).alias("_g"), F.col("_b").alias("_tb")).agg(F.sum("_n").alias("_t"))
+    earlier = Window.partitionBy("_g").orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_g", "_tb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_above_b"))
+    joined = binned.join(totals, binned[group].eqNullSafe(totals["_g"]) & (binned["_b"] == totals["_tb"]))
+    ranked = joined.select(group, value, (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out))
     return lookup_join(df, ranked, [group, value], counts=counts.withColumnRenamed("_n", "_rows"), hot_rows=hot_rows)
 
 

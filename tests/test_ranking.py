@@ -36,10 +36,11 @@ def skewed(spark):
     return spark.createDataFrame(rows, "SK_ID_CURR bigint, REGION_POPULATION_RELATIVE double, AMT_CREDIT double")
 
 
-def test_bucket_count_follows_the_largest_group():
-    assert ranking.bucket_count(10, 2_000_000) == 2
-    assert ranking.bucket_count(3 * 10**11, 2_000_000) == ranking.MAX_BUCKETS
-    assert ranking.bucket_count(10**8, 2_000_000) == 50
+def test_large_region_spreads_over_buckets(skewed):
+    counts = skewed.groupBy("REGION_POPULATION_RELATIVE", "AMT_CREDIT").count()
+    ranged = counts.repartitionByRange(16, F.col("REGION_POPULATION_RELATIVE").asc_nulls_first(), F.col("AMT_CREDIT").desc())
+    per_bucket = ranged.where("REGION_POPULATION_RELATIVE = 0.5").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_bucket) >= 8
 
 
 def window_ranks(df):
@@ -47,9 +48,9 @@ def window_ranks(df):
     return {r.SK_ID_CURR: r.rk for r in df.select("SK_ID_CURR", F.rank().over(w).alias("rk")).collect()}
 
 
-@pytest.mark.parametrize("target,hot_rows", [(1, 1_000_000), (50, 1), (1_000, 500), (2_000_000, 1_000_000)])
-def test_bucketed_rank_equals_window_rank(skewed, target, hot_rows):
-    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", target=target, hot_rows=hot_rows)
+@pytest.mark.parametrize("buckets,hot_rows", [(None, 1_000_000), (1, 1), (7, 500), (64, 1_000_000)])
+def test_bucketed_rank_equals_window_rank(skewed, buckets, hot_rows):
+    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=buckets, hot_rows=hot_rows)
     assert got.count() == skewed.count()
     assert {r.SK_ID_CURR: r.rk for r in got.collect()} == window_ranks(skewed)
 
