@@ -6,13 +6,14 @@ exact rank here avoids that:
 
 1. rows are counted per distinct (region, amount), a map-side combined
    aggregate, so a heavily repeated amount becomes one row;
-2. the pairs are range-partitioned on (region, amount descending) with Spark's
-   sampling range partitioner, so every partition holds a contiguous slice of
-   about the same number of pairs however the regions are skewed; the
-   partition is the pair's bucket;
-3. a window per (bucket, region) gives the count of larger amounts inside the
-   bucket, and a window over the per-(region, bucket) totals, at most one row
-   per bucket and region, gives the count in the region's earlier buckets;
+2. a quantile sketch per region over its rows cuts the amounts into 1,024
+   value buckets. The boundaries are computed once and then fixed (collected as
+   a small table, or stored when regions are very many), so every branch of the
+   plan, and every recomputation after a lost executor, assigns the same
+   buckets;
+3. a window per (region, bucket) gives the count of larger amounts inside the
+   bucket, and a window over the per-bucket totals (at most one row per bucket
+   and region) gives the count in the region's higher buckets;
 4. the rank, 1 plus the count of strictly larger amounts, is joined back to the
    rows on (region, amount) with NULL-safe keys, through `skew.lookup_join`, so
    an amount repeated on very many rows gets its rank by broadcast.
@@ -21,10 +22,9 @@ Ranks equal those of the plain window, ties sharing a rank and leaving gaps.
 NaN counts above every number and all NaNs tie, as in Spark's ordering of
 doubles.
 
-The approximate rank needs an error relative to each region's size, so its
-buckets come from a quantile sketch per region instead: the rank is 1 plus the
-exact row count of the region's higher buckets, off by at most the rows of the
-row's own bucket, and nothing is sorted.
+The approximate rank is 1 plus the exact row count of the region's higher
+buckets of a finer row-level sketch, off by at most the rows of the row's own
+bucket; nothing is sorted.
 """
 
 from __future__ import annotations
@@ -36,28 +36,74 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.schemas import CREDIT, KEY, RANK, REGION
 from lendlake.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from lendlake.session import shared_folder
 
+# Buckets per region of the exact rank: a task sorts one bucket's distinct
+# amounts, so a region with a billion distinct amounts sorts about a million per
+# task, and assigning a bucket costs at most this many comparisons.
+DEFAULT_BUCKETS = 1_024
+# Regions whose boundaries are collected and broadcast; beyond this many the
+# boundaries are stored and joined instead. 4,096 regions of up to 1,025
+# boundaries make at most 34 MB.
+MAX_COLLECTED_GROUPS = 4_096
+# Every this many boundaries one goes into the coarse index of `_bucket`.
+COARSE_STEP = 32
 
-def _bucket(value: Column, bounds: Column) -> Column:
-    """Bucket of a value: the number of boundaries at or below it. NaN, which
-    the sketch never sees, gets a bucket above all others."""
-    bounds = F.coalesce(bounds, F.array().cast("array<double>"))
-    return F.when(F.isnan(value), F.size(bounds) + 1).otherwise(F.size(F.filter(bounds, lambda b: b <= value)))
 
+def _at_or_below(bounds: Column, value: Column) -> Column:
+    return F.size(F.filter(bounds, lambda b: b <= value))
 
-def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> DataFrame:
+
+def _bucket(value: Column, bounds: Column, coarse: Column) -> Column:
+    """Bucket of a value: the number of (sorted) boundaries at or below it.
+
+    Counted in two steps so that a row compares with about 2 * sqrt(n) of the
+    n boundaries instead of all of them: `coarse` holds every `COARSE_STEP`-th
+    boundary; the count of coarse boundaries at or below the value picks one
+    slice of `COARSE_STEP` boundaries, which is counted in full. NaN, which the
+    sketch never sees, gets a bucket above all others.
+    """
+    k = _at_or_below(coarse, value)
+    fine = F.slice(bounds, (k - 1) * COARSE_STEP + 1, F.lit(COARSE_STEP))
+    below = F.when(k == 0, F.lit(0)).otherwise((k - 1) * COARSE_STEP + _at_or_below(fine, value))
+    return F.when(F.isnan(value), F.size(bounds) + 1).otherwise(below)
+
+
+def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> tuple[DataFrame, bool]:
     """Per group, the distinct values among `buckets + 1` approximate quantiles
-    of its non-NaN values: at most `buckets + 1`, and at most the group's own
-    number of distinct values."""
+    of its non-NaN values, as a fixed table, and whether it is small enough to
+    broadcast.
+
+    A sketch's result depends on the order in which partial sketches merge, so
+    computing it twice could give two sets of boundaries. It is therefore
+    computed once: collected when there are at most `MAX_COLLECTED_GROUPS`
+    groups (at most that many rows of `buckets + 1` values, a summary like the
+    bounds Spark's range partitioner collects), else stored in the shared
+    checkpoint folder.
+    """
     fractions = [i / buckets for i in range(buckets + 1)]
     numbers = F.when(~F.isnan(value), F.col(value).cast("double"))
-    sketch = F.array_distinct(F.percentile_approx(numbers, fractions, accuracy))
-    return df.groupBy(group).agg(sketch.alias("_bounds"))
-
-
-def _with_bucket(df: DataFrame, group: str, value: str, bounds: DataFrame, hot_rows: int) -> DataFrame:
-    joined = lookup_join(df, bounds, [group], hot_rows=hot_rows)
-    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"))).drop("_bounds")
+    bounds = F.coalesce(F.array_distinct(F.percentile_approx(numbers, fractions, accuracy)), F.array().cast("array<double>"))
+    sketch = df.groupBy(group).agg(bounds.alias("_bounds"))
+    sketch = sketch.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % COARSE_STEP == 0))
+    rows = sketch.limit(MAX_COLLECTED_GROUPS + 1).collect()
+    if len(rows) <= MAX_COLLECTED_GROUPS:
+        return df.sparkSession.createDataFrame(rows, sketch.schema), True
+    shared_folder(df.sparkSession)
+    return sketch.checkpoint(eager=True), False
+
+
+def _with_bucket(df: DataFrame, group: str, value: str, bounds: tuple[DataFrame, bool], hot_rows: int) -> DataFrame:
+    """Each row with `_b`, its bucket among its group's boundaries. A collected
+    boundary table is broadcast; a stored one is joined with `lookup_join`, so
+    groups with many rows get theirs by broadcast and the rest by shuffle."""
+    table, small = bounds
+    if small:
+        b = F.broadcast(table.withColumnRenamed(group, "_g"))
+        joined = df.join(b, df[group].eqNullSafe(b["_g"]), "inner").drop("_g")
+    else:
+        joined = lookup_join(df, table, [group], hot_rows=hot_rows)
+    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"), F.col("_coarse"))).drop("_bounds", "_coarse")
 
 
 def _bucket_totals(binned: DataFrame, group: str, weight: Column) -> DataFrame:
@@ -73,27 +119,18 @@ def rank_desc_within(
     group: str,
     value: str,
     out: str,
-    buckets: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
-    with a strictly larger `value`, so ties share a rank and leave gaps.
-
-    `buckets` is the number of ranges the distinct (group, value) pairs are cut
-    into; by default the session's shuffle partition count, which is sized for
-    the data.
-    """
+    with a strictly larger `value`, so ties share a rank and leave gaps."""
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(group).asc_nulls_first(), F.col(value).desc()]
-    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
-    binned = ranged.withColumn("_b", F.spark_partition_id())
-    larger_in_bucket = Window.partitionBy("_b", group).orderBy(F.col(value).desc()).rowsBetween(
+    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, 4 * buckets), hot_rows)
+    larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     binned = binned.withColumn("_above_in", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-    totals = binned.groupBy(F.col(group).alias("_g"), F.col("_b").alias("_tb")).agg(F.sum("_n").alias("_t"))
-    earlier = Window.partitionBy("_g").orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("_g", "_tb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_above_b"))
+    totals = _bucket_totals(binned, group, F.col("_n")).select(F.col(group).alias("_g"), F.col("_b").alias("_tb"), "_above_b")
     joined = binned.join(totals, binned[group].eqNullSafe(totals["_g"]) & (binned["_b"] == totals["_tb"]))
     ranked = joined.select(group, value, (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out))
     return lookup_join(df, ranked, [group, value], counts=counts.withColumnRenamed("_n", "_rows"), hot_rows=hot_rows)
