@@ -46,6 +46,9 @@ DEFAULT_BUCKETS = 1_024
 # boundaries are stored and joined instead. 4,096 regions of up to 1,025
 # boundaries make at most 34 MB.
 MAX_COLLECTED_GROUPS = 4_096
+# Bucket totals (three numbers each) up to which the approximate rank
+# broadcasts them instead of looking them up.
+MAX_BROADCAST_TOTALS = 1_000_000
 # Every this many boundaries one goes into the coarse index of `_bucket`.
 COARSE_STEP = 32
 
@@ -69,10 +72,10 @@ def _bucket(value: Column, bounds: Column, coarse: Column) -> Column:
     return F.when(F.isnan(value), F.size(bounds) + 1).otherwise(below)
 
 
-def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> tuple[DataFrame, bool]:
+def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> tuple[DataFrame, int | None]:
     """Per group, the distinct values among `buckets + 1` approximate quantiles
-    of its non-NaN values, as a fixed table, and whether it is small enough to
-    broadcast.
+    of its non-NaN values, as a fixed table, and its number of groups when it
+    was collected (small enough to broadcast), else None.
 
     A sketch's result depends on the order in which partial sketches merge, so
     computing it twice could give two sets of boundaries. It is therefore
@@ -88,17 +91,17 @@ def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: i
     sketch = sketch.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % COARSE_STEP == 0))
     rows = sketch.limit(MAX_COLLECTED_GROUPS + 1).collect()
     if len(rows) <= MAX_COLLECTED_GROUPS:
-        return df.sparkSession.createDataFrame(rows, sketch.schema), True
+        return df.sparkSession.createDataFrame(rows, sketch.schema), len(rows)
     shared_folder(df.sparkSession)
-    return sketch.checkpoint(eager=True), False
+    return sketch.checkpoint(eager=True), None
 
 
-def _with_bucket(df: DataFrame, group: str, value: str, bounds: tuple[DataFrame, bool], hot_rows: int) -> DataFrame:
+def _with_bucket(df: DataFrame, group: str, value: str, bounds: tuple[DataFrame, int | None], hot_rows: int) -> DataFrame:
     """Each row with `_b`, its bucket among its group's boundaries. A collected
     boundary table is broadcast; a stored one is joined with `lookup_join`, so
     groups with many rows get theirs by broadcast and the rest by shuffle."""
-    table, small = bounds
-    if small:
+    table, groups = bounds
+    if groups is not None:
         b = F.broadcast(table.withColumnRenamed(group, "_g"))
         joined = df.join(b, df[group].eqNullSafe(b["_g"]), "inner").drop("_g")
     else:
@@ -156,10 +159,17 @@ def approx_rank_desc_within(
     """
     buckets = math.ceil(4 / relative_error)
     accuracy = math.ceil(400 / relative_error)
-    binned = _with_bucket(df, group, value, _boundaries(df, group, value, buckets, accuracy), hot_rows)
+    bounds = _boundaries(df, group, value, buckets, accuracy)
+    binned = _with_bucket(df, group, value, bounds, hot_rows)
     totals = _bucket_totals(binned, group, F.lit(1))
-    counts = totals.select(group, "_b", F.col("_t").alias("_rows"))
-    ranked = lookup_join(binned, totals.select(group, "_b", "_above_b"), [group, "_b"], counts=counts, hot_rows=hot_rows)
+    groups = bounds[1]
+    if groups is not None and groups * (buckets + 2) <= MAX_BROADCAST_TOTALS:
+        # At most `buckets + 2` totals per collected group: a proven size.
+        t = F.broadcast(totals.select(F.col(group).alias("_g"), F.col("_b").alias("_tb"), "_above_b"))
+        ranked = binned.join(t, binned[group].eqNullSafe(t["_g"]) & (binned["_b"] == t["_tb"])).drop("_g", "_tb")
+    else:
+        counts = totals.select(group, "_b", F.col("_t").alias("_rows"))
+        ranked = lookup_join(binned, totals.select(group, "_b", "_above_b"), [group, "_b"], counts=counts, hot_rows=hot_rows)
     return ranked.withColumn(out, (F.lit(1) + F.col("_above_b")).cast("int")).drop("_b", "_above_b")
 
 
