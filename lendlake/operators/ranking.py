@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.schemas import CREDIT, KEY, RANK, REGION
 from lendlake.operators.skew import DEFAULT_HOT_ROWS, lookup_join
-from lendlake.session import shared_folder
+from lendlake.session import stored_copy
 
 # Buckets per region of the exact rank: a task sorts one bucket's distinct
 # amounts, so a region with a billion distinct amounts sorts about a million per
@@ -82,7 +82,7 @@ def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: i
     computed once: collected when there are at most `MAX_COLLECTED_GROUPS`
     groups (at most that many rows of `buckets + 1` values, a summary like the
     bounds Spark's range partitioner collects), else stored in the shared
-    checkpoint folder.
+    folder.
     """
     fractions = [i / buckets for i in range(buckets + 1)]
     numbers = F.when(~F.isnan(value), F.col(value).cast("double"))
@@ -92,8 +92,7 @@ def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: i
     rows = sketch.limit(MAX_COLLECTED_GROUPS + 1).collect()
     if len(rows) <= MAX_COLLECTED_GROUPS:
         return df.sparkSession.createDataFrame(rows, sketch.schema), len(rows)
-    shared_folder(df.sparkSession)
-    return sketch.checkpoint(eager=True), None
+    return stored_copy(sketch, "rank-boundaries"), None
 
 
 def _with_bucket(df: DataFrame, group: str, value: str, bounds: tuple[DataFrame, int | None], hot_rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ from lendlake.functions import schemas as S
 from lendlake.operators import audit, features, history, marts, paging, quality, ranking, reports, scoring
 from lendlake.plans import silver as silver_plan
 from lendlake.plans import validation as validation_plan
-from lendlake.session import shared_folder, work_folder
+from lendlake.session import stored_copy, work_folder
 from lendlake.sources.files import parquet_scan, read_source_table, table_path
 from lendlake.sources.sinks import managed_table_sink as write_managed_table
 from lendlake.sources.sinks import parquet_sink as write_parquet
@@ -272,11 +272,10 @@ def preview(spark, root):
 
 # Audits
 def row_count_audit(spark, root):
-    """Rows per stage; silver is materialised once in the shared checkpoint
-    folder, so the stages built on it do not each rebuild it."""
+    """Rows per stage; silver is stored once in the shared folder, so the
+    stages built on it do not each rebuild it."""
     tables = _tables(spark, root)
-    shared_folder(spark)
-    silver = silver_frame(spark, root).checkpoint()
+    silver = stored_copy(silver_frame(spark, root), "audit-silver")
     stages = {
         **tables,
         "validated_applications": _valid(spark, root),
@@ -290,10 +289,8 @@ def row_count_audit(spark, root):
 
 def mart_invariants_check(spark, root):
     """The consistency laws; evaluating the result fails when one is false.
-    Silver is materialised once in the shared checkpoint folder, as every law
-    reads it."""
-    shared_folder(spark)
-    silver = silver_frame(spark, root).checkpoint()
+    Silver is stored once in the shared folder, as every law reads it."""
+    silver = stored_copy(silver_frame(spark, root), "checks-silver")
     built = {S.DM_MARKETING: marts.dm_marketing(silver), S.DM_RISQUE: marts.dm_risque(silver), S.DM_BI: marts.dm_bi(silver)}
     checks = audit.mart_invariants(silver, built, _valid(spark, root), _table(spark, root, S.BUREAU))
     return audit.fail_on_false(checks)

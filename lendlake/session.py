@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when its measured size is under the
@@ -66,3 +66,15 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/lendlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet under a new work folder and read back.
+
+    This cuts the lineage like `checkpoint()`, but computes `df` only once (a
+    reliable checkpoint of an uncached frame computes it a second time to write
+    it), and a lost executor then re-reads files instead of recomputing.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
