@@ -44,7 +44,9 @@ def page_json(
     size: int = DEFAULT_SIZE,
 ) -> DataFrame:
     """One row, `json`: {"page", "size", "data"} with the page's rows in page
-    order as objects keyed by column name, NULLs kept as null.
+    order as objects keyed by column name, NULLs kept as null. JSON has no NaN
+    number, so a NaN amount is written as the string "NaN" and the document
+    stays valid JSON.
 
     The input is one page, at most `size` rows, so collecting it into one array
     is bounded by the page size, not by the mart.

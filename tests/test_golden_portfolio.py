@@ -158,3 +158,9 @@ def test_history_counts_and_orphans(tables):
         "pos_cash_balance": (1, 2),
         "bureau_balance": (1, 4),
     }
+
+
+def test_page_json_is_valid_json_with_nan_and_null(spark):
+    rows = spark.createDataFrame([(2, 1.5, 3), (1, float("nan"), None)], "SK_ID_CURR bigint, AMT_CREDIT double, n bigint")
+    doc = json.loads(paging.page_json(paging.mart_page(rows, ["SK_ID_CURR"], 1, 10), ["SK_ID_CURR"], 1, 10).first().json)
+    assert doc["data"] == [{"SK_ID_CURR": 1, "AMT_CREDIT": "NaN", "n": None}, {"SK_ID_CURR": 2, "AMT_CREDIT": 1.5, "n": 3}]
