@@ -61,17 +61,32 @@ def parquet_sink(df: DataFrame, path: str) -> int:
 
 
 def managed_table_sink(df: DataFrame, name: str) -> int:
-    """Replace the managed, unpartitioned Parquet catalog table `name`, so SQL
-    users reach it by name. Returns the rows written.
-
-    A folder left in the warehouse by an earlier session whose catalog did not
-    survive would block the create, so the write allows a non-empty location.
+    """Replace the unpartitioned Parquet catalog table `name`, so SQL users
+    reach it by name. Returns the rows written.
+
+    The table is a managed table in the session's warehouse. A warehouse folder
+    left by an earlier process whose catalog did not survive blocks creating
+    the managed table, and this library deletes no data it did not write in the
+    same run; the table is then written under a new folder in the shared folder
+    and registered there under the same name.
     """
     spark = df.sparkSession
     observed, observation = _observed(df)
-    with _conf(spark, "spark.sql.legacy.allowNonEmptyLocationInCTAS", "true"):
+    try:
         observed.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return int(observation.get["rows"])
+        spark.catalog.refreshTable(name)
+        return int(observation.get["rows"])
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+    from lendlake.session import work_folder
+
+    path = work_folder(spark, name.replace(".", "_"))
+    rows = parquet_sink(df, path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.refreshTable(name)
+    return rows
 
 
 class _conf:
