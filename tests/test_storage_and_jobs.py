@@ -212,3 +212,17 @@ def test_managed_table_sink_replaces(spark):
     managed_table_sink(t["bureau"], "default.replaced_table")
     managed_table_sink(t["pos_cash_balance"], "default.replaced_table")
     assert same_rows(rows(spark.table("default.replaced_table")), rows(t["pos_cash_balance"]))
+
+
+def test_managed_table_sink_survives_a_leftover_warehouse_folder(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    leftover = os.path.join(warehouse, "leftover_table")
+    os.makedirs(leftover, exist_ok=True)
+    # A made-up file standing for data an earlier process left behind.
+    with open(os.path.join(leftover, "part-00000.txt"), "w") as f:
+        f.write("left by an earlier run\n")
+    t = golden_tables(spark)
+    assert managed_table_sink(t["bureau"], "default.leftover_table") == 5
+    assert managed_table_sink(t["pos_cash_balance"], "default.leftover_table") == 2
+    assert same_rows(rows(spark.table("default.leftover_table")), rows(t["pos_cash_balance"]))
+    assert os.path.exists(os.path.join(leftover, "part-00000.txt"))
