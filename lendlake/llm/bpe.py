@@ -31,7 +31,9 @@ from lendlake.llm.tables import table
 # The split pattern of the public byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct chunks, words and token pairs a worker keeps before it starts afresh.
-KEPT = 1_000_000
+KEPT = 700_000
+# Characters whose words are held at once.
+BLOCK_CHARS = 1 << 20
 NEVER = 1 << 60
 
 
@@ -197,6 +199,18 @@ def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def blocks(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about BLOCK_CHARS characters."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text.as_py())
+        held += len(block[-1] or "")
+        if held >= BLOCK_CHARS:
+            yield block
+            block, held = [], 0
+    yield block
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids (array<int>) of a text column by the byte-level BPE vocabulary file
     at `path`, which every executor must hold. NULL and empty texts give no ids."""
@@ -205,7 +219,7 @@ def encode(text: Column, path: str) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(path)
         for batch in batches:
-            rows = bpe.encode_batch(batch.to_pylist())
+            rows = [ids for block in blocks(batch) for ids in bpe.encode_batch(block)]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 

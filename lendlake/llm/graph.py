@@ -1,0 +1,48 @@
+"""Connected components of a link table, by repeated contraction in Spark."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendlake.session import stored_copy
+
+
+def components(links: DataFrame, name: str = "components") -> DataFrame:
+    """Components of an undirected graph of links (a long, b long).
+
+    Returns one row (node, component) for each node that has a link to another, where
+    component is the smallest node of its component. Loops, repeated links and links
+    with a NULL end are ignored.
+
+    In each round every node takes the neighbour (or itself) that comes first in an
+    order drawn anew for the round, and links are rewritten between the taken nodes.
+    On average at least half of the nodes vanish, so the rounds grow with the logarithm
+    of the longest chain. Each round is an aggregate, which combines before it
+    shuffles, and two joins on stored tables, which adaptive execution can split where
+    one node has very many links. Rounds are stored, so a lost executor costs one
+    round's tasks at most.
+    """
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    links = stored_copy(links.where("a <> b").select(*ends).distinct(), f"{name}-links")
+    taken: list[DataFrame] = []
+    while not links.isEmpty():
+        drawn = lambda c, k=len(taken): F.struct(F.xxhash64(F.lit(k), c).alias("order"), F.col(c).alias("id"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(drawn("b")).alias("first"))
+        step = stored_copy(
+            first.select(F.col("a").alias("node"), F.least("first", drawn("a")).getField("id").alias("target")), f"{name}-step"
+        )
+        taken.append(step)
+        to = lambda c: step.select(F.col("node").alias(c), F.col("target").alias(f"{c}_to"))
+        moved = links.join(to("a"), "a").join(to("b"), "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
+        links = stored_copy(moved.where("a <> b").select(*ends).distinct(), f"{name}-links")
+    if not taken:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = taken[-1]
+    for step in reversed(taken[:-1]):
+        later = found.select(F.col("node").alias("target"), F.col("target").alias("last"))
+        found = step.join(later, "target", "left").select("node", F.coalesce("last", "target").alias("target"))
+    found = stored_copy(found, f"{name}-found") if len(taken) > 1 else found
+    smallest = stored_copy(found.groupBy("target").agg(F.min("node").alias("component")), f"{name}-smallest")
+    return found.join(smallest, "target").select("node", "component")
