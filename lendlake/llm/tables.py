@@ -18,3 +18,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hex16(value: Column) -> Column:
     """A long as 16 lowercase hex digits of its unsigned value."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
