@@ -31,9 +31,10 @@ from lendlake.llm.tables import table
 # The split pattern of the public byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct chunks, words and token pairs a worker keeps before it starts afresh.
-KEPT = 700_000
+KEPT = 400_000
 # Characters whose words are held at once.
 BLOCK_CHARS = 1 << 20
+DECODED_ROWS = 256
 NEVER = 1 << 60
 
 
@@ -208,7 +209,8 @@ def blocks(texts: pa.Array) -> Iterator[list[str | None]]:
         if held >= BLOCK_CHARS:
             yield block
             block, held = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def encode(text: Column, path: str) -> Column:
@@ -218,8 +220,8 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(path)
-        for batch in batches:
-            rows = [ids for block in blocks(batch) for ids in bpe.encode_batch(block)]
+        for block in (block for batch in batches for block in blocks(batch)):
+            rows = bpe.encode_batch(block)
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
@@ -233,7 +235,9 @@ def decode(ids: Column, path: str) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(path)
         for batch in batches:
-            yield pa.array([bpe.decode(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else "" for row in batch], pa.string())
+            for at in range(0, len(batch), DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                yield pa.array([bpe.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in rows], pa.string())
 
     return text_of(ids)
 
