@@ -30,7 +30,7 @@ from lendlake.session import stored_copy
 
 END = b"\0\0\0\0"
 # Distinct words whose token ids a Python worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_500_000
 # Partitions whose opened sequences meet in one partition of the next round.
 MERGED = 32
 PIECE = "array<struct<piece int, start long, length long, ids_crc32 long>>"
@@ -50,12 +50,20 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        if word[-1:] in b".," and word[-2:-1].islower():
+            # Letters and punctuation never share a token.
+            found = self[word[:-1]] + self[word[-1:]]
+        else:
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split())) + END
+        """A text's ids and the closing one. The tokenizer must ignore case, but for
+        its special tokens, which are written with `<|`."""
+        raw = (text or "").encode()
+        words = raw.split() if b"<|" in raw else raw.lower().split()
+        return b"".join(map(self.__getitem__, words)) + END
 
 
 @lru_cache(maxsize=2)
@@ -65,7 +73,7 @@ def word_ids(path: str) -> WordIds:
 
 def cut(text: Column, path: str, capacity: int) -> Column:
     """The pieces of a text column, of at most `capacity` tokens by the tokenizer file
-    at `path`, which must drop white space. NULL and empty texts give one piece that
+    at `path`, which must drop white space and case. NULL and empty texts give one piece that
     holds the closing id only."""
 
     @F.arrow_udf(PIECE)
