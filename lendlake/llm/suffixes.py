@@ -52,14 +52,18 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return run >> COUNT_BITS, run & ((1 << COUNT_BITS) - 1), place & ((1 << TEXT_BITS) - 1)
 
 
+def as_bytes(text: str | bytes | None) -> bytes:
+    return text.encode() if isinstance(text, str) else text or b""
+
+
 def squeezed(text: Column) -> Column:
-    """The UTF-8 bytes of a text column, compressed for the shuffle; NULL as empty."""
+    """The bytes of a text or binary column, compressed for the shuffle; NULL as empty."""
 
     @F.arrow_udf("binary")
     def squeeze(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield pa.array([packer.compress((t.as_py() or "").encode()) for t in batch], pa.binary())
+            yield pa.array([packer.compress(as_bytes(t.as_py())) for t in batch], pa.binary())
 
     return squeeze(text)
 
@@ -73,7 +77,7 @@ def anchored_runs(docs: DataFrame) -> DataFrame:
             ids = batch.column(0)
             held, size, first = [], 0, 0
             for at, text in enumerate(batch.column(1)):
-                held.append((text.as_py() or "").encode())
+                held.append(as_bytes(text.as_py()))
                 size += len(held[-1])
                 if size >= BLOCK_BYTES or at == batch.num_rows - 1:
                     block = Block(held)
@@ -243,8 +247,8 @@ def repeats_in_buckets(rows: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, places) of all suffixes of `docs` whose first LENGTH bytes also start
-    at another place."""
+    """(doc_id, places) of all suffixes of `docs` (doc_id, text; the text may be binary)
+    whose first LENGTH bytes also start at another place."""
     runs = stored_copy(anchored_runs(docs), "suffix-runs")
     shared = stored_copy(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     runs = stored_copy(runs.join(shared, "anchor"), "shared-runs")
@@ -271,16 +275,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return copies.unionByName(sorted_ones).unionByName(single).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
+def covered_bytes(raw: bytes, places: np.ndarray) -> np.ndarray:
+    """For each byte, whether a string at one of `places` covers it."""
+    start, count, mark = unpack(places)
+    own = mark == text_mark(raw)
+    start, end = start[own], (start + count - 1 + LENGTH)[own]
+    return np.cumsum(np.bincount(start, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1))[:-1] > 0
+
+
 def kept_bytes(raw: bytes, places: np.ndarray | None) -> tuple[bytes, int]:
     """What is left of a text without the strings at `places`, and how many separate
     stretches were removed."""
     if places is None or len(raw) < LENGTH:
         return raw, 0
-    start, count, mark = unpack(places)
-    own = mark == text_mark(raw)
-    start, count = start[own], count[own]
-    edges = np.bincount(start, minlength=len(raw) + 1) - np.bincount(start + count - 1 + LENGTH, minlength=len(raw) + 1)
-    gone = np.cumsum(edges[:-1]) > 0
+    gone = covered_bytes(raw, places)
     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), spans
 
