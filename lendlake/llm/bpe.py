@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,7 +32,7 @@ from lendlake.llm.tables import table
 # The split pattern of the public byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct chunks, words and token pairs a worker keeps before it starts afresh.
-KEPT = 400_000
+KEPT = 1_000_000
 # Characters whose words are held at once.
 BLOCK_CHARS = 1 << 20
 DECODED_ROWS = 256
@@ -68,7 +69,8 @@ class ByteBpe:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.follows: dict[tuple[int, int], bool] = {}
         self.edges: dict[int, tuple[list, list]] = {}
-        self.chunks = Chunks(self)
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def edge(self, token: int) -> tuple[list, list]:
         """The symbols at the token's right and left end while it is being merged,
@@ -110,8 +112,8 @@ class ByteBpe:
             self.follows[key] = free
         return self.follows[key]
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """Token ids of every distinct word. Sorted order makes the walk over the
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Token ids (native 32-bit integers) of every distinct word. Sorted order makes the walk over the
         trie depth first: the states of the current path are a stack, cut back to the
         prefix a word shares with the one before it."""
         ids, longest, follows, may_follow = self.ids, self.longest, self.follows, self.may_follow
@@ -137,7 +139,7 @@ class ByteBpe:
             while end:
                 token, end = states[end - 1]
                 tokens.append(token)
-            out[word] = tokens[::-1]
+            out[word] = array("i", tokens[::-1]).tobytes()
             before = word
         return out
 
@@ -145,56 +147,45 @@ class ByteBpe:
         """Token ids of each text as native 32-bit integers. Where every white-space
         character stands alone, a space and what follows it up to the next one is split
         alike everywhere, so such chunks are looked up whole."""
-        rows = []
+        rows: list[list[tuple[bool, list[str]]]] = []
         for text in texts:
-            parts = self.split_special.split(text or "") if self.split_special else [text or ""]
             row = []
-            for part in parts:
+            for part in self.split_special.split(text or "") if self.split_special else [text or ""]:
                 if part in self.special:
-                    row.append(("", part))
+                    row.append((False, [part]))
                 elif len(" ".join(part.split())) != len(part):  # white space in runs or at an end
-                    row += [("", w) for w in WORDS.findall(part)]
+                    row.append((False, WORDS.findall(part)))
                 elif part:
                     first, *rest = part.replace("\n", " \n").split(" ")
-                    row += [("", first), (" ", rest)]
+                    row += [(False, WORDS.findall(first)), (True, rest)]
             rows.append(row)
-        chunks = self.chunks
-        chunks.learn(
-            {w for row in rows for lead, w in row if not lead},
-            {w for row in rows for lead, rest in row if lead for w in rest},
-        )
-        return [b"".join(b"".join(map(chunks.after_space.__getitem__, w)) if lead else chunks.alone[w] for lead, w in row) for row in rows]
+        self.learn({c for row in rows for spaced, chunks in row if spaced for c in chunks}, {w for row in rows for spaced, words in row if not spaced for w in words})
+        return [b"".join([b"".join(map((self.chunks if spaced else self.words).__getitem__, part)) for spaced, part in row]) for row in rows]
+
+    def learn(self, chunks: set[str], words: set[str]) -> None:
+        """Make the ids of these chunks, which follow a space or start with a line
+        break, and of these words known."""
+        if len(self.chunks) + len(self.words) > KEPT:
+            self.chunks.clear()
+            self.words.clear()
+        new = {c for c in chunks if c not in self.chunks}
+        # A full stop or comma after letters is a word of its own.
+        closed = {c for c in new if c[-1:] in (".", ",") and c[:-1].isalpha()}
+        bases = (new - closed).union(c[:-1] for c in closed)
+        split = {
+            c: [f" {c}"] if c.isalpha() else WORDS.findall(c if c[:1] == "\n" else f" {c}") for c in bases if c not in self.chunks
+        }
+        missing = [w for w in words | {".", ","} if w not in self.words]
+        found = self.encode_words(w.encode() for w in chain(missing, *split.values()) if w not in self.special)
+        self.words |= {w: np.int32(self.special[w]).tobytes() if w in self.special else found[w.encode()] for w in missing}
+        self.chunks |= {c: b"".join([found[w.encode()] for w in ws]) for c, ws in split.items()}
+        self.chunks |= {c: self.chunks[c[:-1]] + self.words[c[-1]] for c in closed}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-class Chunks:
-    """Token ids of chunks seen so far, standing alone or after a space."""
-
-    def __init__(self, bpe: ByteBpe):
-        self.bpe = bpe
-        self.alone: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def learn(self, alone: set[str], after_space: set[str]) -> None:
-        known, special = self.words, self.bpe.special
-        if len(self.alone) + len(self.after_space) + len(known) > KEPT:
-            for kept in (self.alone, self.after_space, known):
-                kept.clear()
-        new = [(self.alone, c, c) for c in alone - self.alone.keys()]
-        new += [(self.after_space, c, c if c[:1] == "\n" else f" {c}") for c in after_space - self.after_space.keys()]
-        split = [[w] if w in special else WORDS.findall(w) for _, _, w in new]
-        for word, tokens in self.bpe.encode_words(w.encode() for w in set(chain(*split)) - known.keys()).items():
-            known[word.decode()] = np.array(tokens, np.int32).tobytes()
-        for word in special:
-            known[word] = np.int32(special[word]).tobytes()
-        for (into, key, _), words in zip(new, split):
-            into[key] = b"".join(map(known.__getitem__, words))
-
-
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
@@ -213,6 +204,11 @@ def blocks(texts: pa.Array) -> Iterator[list[str | None]]:
         yield block
 
 
+def id_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids (array<int>) of a text column by the byte-level BPE vocabulary file
     at `path`, which every executor must hold. NULL and empty texts give no ids."""
@@ -221,9 +217,7 @@ def encode(text: Column, path: str) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(path)
         for block in (block for batch in batches for block in blocks(batch)):
-            rows = bpe.encode_batch(block)
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield id_lists(bpe.encode_batch(block))
 
     return ids_of(text)
 
@@ -242,14 +236,27 @@ def decode(ids: Column, path: str) -> Column:
     return text_of(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """A text column encoded and decoded again, as a struct (ids, decoded)."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = tokenizer(path)
+        for block in (block for batch in batches for block in blocks(batch)):
+            rows = bpe.encode_batch(block)
+            decoded = pa.array([bpe.decode(memoryview(row).cast("i")) for row in rows], pa.string())
+            yield pa.StructArray.from_arrays([id_lists(rows), decoded], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as token counts and digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = table(spark, sf_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    docs = table(spark, sf_dir, "documents").select("doc_id", round_trip(F.col("text"), path).alias("t"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
