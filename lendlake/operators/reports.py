@@ -1,6 +1,7 @@
 """Dashboard reports over the marts, and their display shaping.
 
-Every report is a small aggregate of a mart; the ones that need a total over
+Every report is a small aggregate of a mart, or of the applicants the mart lists
+one by one, so that a report reads no table it shows nothing of; the ones that need a total over
 all rows (shares, positions) apply a window to that aggregate, whose size is
 the number of labels or contract types, never the number of applicants.
 """
@@ -10,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.schemas import CONTRACT, CREDIT, GENDER, INCOME, TARGET
+from lendlake.functions.schemas import CONTRACT, CREDIT, GENDER, INCOME, REGION, TARGET
 
 # Display texts of the default label on the dashboard.
 TARGET_LABELS = {0: "Pas de defaut", 1: "Defaut"}
 EURO_SUFFIX = " €"
 
 
-def portfolio_kpis(dm_risque: DataFrame) -> DataFrame:
+def portfolio_kpis(applicants: DataFrame) -> DataFrame:
     """One row: applicants, defaults, mean loan and mean income. An empty mart
     gives total 0 and NULL for the rest."""
-    return dm_risque.agg(
+    return applicants.agg(
         F.count(F.lit(1)).alias("total"),
         F.sum(TARGET).cast("bigint").alias("defauts"),
         F.avg(CREDIT).alias("avg_credit"),
@@ -28,24 +29,24 @@ def portfolio_kpis(dm_risque: DataFrame) -> DataFrame:
     )
 
 
-def prospect_profile(dm_marketing: DataFrame) -> DataFrame:
+def prospect_profile(prospects: DataFrame) -> DataFrame:
     """Prospects per exact (contract type, gender): count, mean loan, mean income."""
-    return dm_marketing.groupBy(CONTRACT, GENDER).agg(
+    return prospects.groupBy(CONTRACT, GENDER).agg(
         F.count(F.lit(1)).alias("nb_clients"),
         F.avg(CREDIT).alias("credit_moyen"),
         F.avg(INCOME).alias("revenu_moyen"),
     )
 
 
-def default_distribution(dm_risque: DataFrame) -> DataFrame:
+def default_distribution(applicants: DataFrame) -> DataFrame:
     """Applicants per default label."""
-    return dm_risque.groupBy(TARGET).agg(F.count(F.lit(1)).alias("nb_clients"))
+    return applicants.groupBy(TARGET).agg(F.count(F.lit(1)).alias("nb_clients"))
 
 
-def risk_profile(dm_risque: DataFrame) -> DataFrame:
+def risk_profile(applicants: DataFrame) -> DataFrame:
     """Per default label: mean loan, mean income and the mean bureau credit
     count over applicants that have bureau history (NULL counts are skipped)."""
-    return dm_risque.groupBy(TARGET).agg(
+    return applicants.groupBy(TARGET).agg(
         F.avg(CREDIT).alias("credit_moyen"),
         F.avg(INCOME).alias("revenu_moyen"),
         F.avg("nb_credits_externes").alias("nb_credits_ext"),
@@ -72,6 +73,19 @@ def default_rate_by_contract(dm_bi: DataFrame) -> DataFrame:
     )
 
 
+def credit_by_region_report(dm_bi: DataFrame) -> DataFrame:
+    """Per exact region value: applicants, exposure and the pooled default rate, with
+    `position`: 1 for the largest exposure (NaN above every number), ties by region,
+    NULL last. The window sorts one row for each region."""
+    report = dm_bi.groupBy(REGION).agg(
+        F.sum("nb_clients").alias("nb_clients"), F.sum("total_credit").alias("total_credit"), F.sum("nb_defauts").alias("nb_defauts")
+    )
+    order = Window.orderBy(F.col("total_credit").desc(), F.col(REGION).asc_nulls_last())
+    return report.withColumn("taux_defaut", F.col("nb_defauts") / F.col("nb_clients")).withColumn(
+        "position", F.row_number().over(order).cast("int")
+    )
+
+
 def sort_by_exposure(report: DataFrame) -> DataFrame:
     """The per-contract report with `position`: 1 for the largest total credit
     (NaN above every number), ties broken by contract type, NULL last."""
@@ -122,6 +136,12 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) over the marts as CTEs.
+CREDIT_BY_REGION_REPORT_SQL = (
+    "SELECT REGION_POPULATION_RELATIVE, CAST(sum(nb_clients) AS BIGINT) AS nb_clients, sum(total_credit) AS total_credit, "
+    "CAST(sum(nb_defauts) AS BIGINT) AS nb_defauts, sum(nb_defauts) / sum(nb_clients) AS taux_defaut, "
+    "CAST(row_number() OVER (ORDER BY sum(total_credit) DESC, REGION_POPULATION_RELATIVE ASC NULLS LAST) AS INTEGER) AS position "
+    "FROM dm_bi GROUP BY REGION_POPULATION_RELATIVE"
+)
 PORTFOLIO_KPIS_SQL = (
     "SELECT count(*) AS total, CAST(sum(TARGET) AS BIGINT) AS defauts, avg(AMT_CREDIT) AS avg_credit, "
     "avg(AMT_INCOME_TOTAL) AS avg_income FROM dm_risque"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import schemas as S
-from lendlake.operators import audit, features, history, marts, paging, quality, ranking, reports, scoring
+from lendlake.operators import audit, features, history, marts, paging, quality, ranking, repayment, reports, scorecard, scoring
 from lendlake.plans import silver as silver_plan
 from lendlake.plans import validation as validation_plan
 from lendlake.session import stored_copy, work_folder
@@ -206,7 +206,7 @@ def applicant_history_counts(spark, root):
 
 # Reports
 def portfolio_kpis(spark, root):
-    return reports.portfolio_kpis(dm_risque(spark, root))
+    return reports.portfolio_kpis(_valid(spark, root))
 
 
 def format_kpis(spark, root):
@@ -214,11 +214,11 @@ def format_kpis(spark, root):
 
 
 def prospect_profile(spark, root):
-    return reports.prospect_profile(dm_marketing(spark, root))
+    return reports.prospect_profile(marts.without_credit_history(attach_bureau_features(spark, root)))
 
 
 def default_distribution(spark, root):
-    return reports.default_distribution(dm_risque(spark, root))
+    return reports.default_distribution(_valid(spark, root))
 
 
 def default_share(spark, root):
@@ -230,7 +230,7 @@ def label_target(spark, root):
 
 
 def risk_profile(spark, root):
-    return reports.risk_profile(dm_risque(spark, root))
+    return reports.risk_profile(attach_bureau_features(spark, root))
 
 
 def risk_indicators_long(spark, root):
@@ -245,10 +245,35 @@ def default_rate_by_contract(spark, root):
     return reports.default_rate_by_contract(dm_bi(spark, root))
 
 
+def credit_by_region_report(spark, root):
+    return reports.credit_by_region_report(dm_bi(spark, root))
+
+
 def sort_by_exposure(spark, root):
     return reports.sort_by_exposure(credit_by_contract(spark, root))
 
 
+# Repayment and scorecards
+def late_payment_rate_by_target(spark, root):
+    return repayment.late_payment_rate_by_target(_valid(spark, root), _table(spark, root, S.INSTALLMENTS))
+
+
+def loan_arrears(spark, root):
+    return repayment.loan_arrears(_table(spark, root, S.INSTALLMENTS))
+
+
+def bureau_status_transitions(spark, root):
+    return repayment.bureau_status_transitions(_table(spark, root, S.BUREAU_BALANCE))
+
+
+def weight_of_evidence(spark, root):
+    return scorecard.weight_of_evidence(_valid(spark, root))
+
+
+def default_training_table(spark, root):
+    return scorecard.default_training_table(_valid(spark, root), _tables(spark, root))
+
+
 # Pages and previews
 def marketing_page(spark, root):
     return paging.mart_page(dm_marketing(spark, root), paging.MARKETING_ORDER)
@@ -374,8 +399,15 @@ RISK_PROFILE_SQL = f"WITH {_MARTS} {reports.RISK_PROFILE_SQL}"
 RISK_INDICATORS_LONG_SQL = f"WITH {_MARTS} {reports.RISK_INDICATORS_LONG_SQL}"
 CREDIT_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.CREDIT_BY_CONTRACT_SQL}"
 DEFAULT_RATE_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.DEFAULT_RATE_BY_CONTRACT_SQL}"
+CREDIT_BY_REGION_REPORT_SQL = f"WITH {_MARTS} {reports.CREDIT_BY_REGION_REPORT_SQL}"
 SORT_BY_EXPOSURE_SQL = f"WITH {_MARTS} {reports.SORT_BY_EXPOSURE_SQL}"
 
+LATE_PAYMENT_RATE_BY_TARGET_SQL = f"WITH {_VALID} {repayment.LATE_PAYMENT_RATE_BY_TARGET_CTE_SQL}"
+LOAN_ARREARS_SQL = repayment.LOAN_ARREARS_SQL
+BUREAU_STATUS_TRANSITIONS_SQL = repayment.BUREAU_STATUS_TRANSITIONS_SQL
+WEIGHT_OF_EVIDENCE_SQL = f"WITH {_VALID}, {scorecard.WEIGHT_OF_EVIDENCE_CTE_SQL}"
+DEFAULT_TRAINING_TABLE_SQL = f"WITH {_VALID} {scorecard.DEFAULT_TRAINING_TABLE_CTE_SQL}"
+
 MARKETING_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_marketing', paging.MARKETING_ORDER)}"
 RISQUE_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_risque', paging.RISQUE_ORDER)}"
 BI_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_bi', paging.BI_ORDER)}"
