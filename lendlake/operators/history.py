@@ -2,19 +2,8 @@
 and rows pointing at no known applicant or credit.
 
 History tables are skewed: one bulk servicing account holds a tenth of all
-instalment rows, and a key may hold far more. A plain join sends all rows of a
-key to one task, so each detail view is written as
-
-- an inner join for ordinary keys,
-- a salted inner join for hot keys: their history rows are spread over `salts`
-  tasks by a salt computed from the row and its input partition (so a retried
-  task computes the same salt), and the few matching applicant rows are
-  replicated once per salt value,
-- the applicants without any history row, by an anti join on the distinct keys.
-
-Hot keys are found from the per-key row counts, which also give the distinct
-keys; they are keys with at least `hot_rows` rows, so there are at most
-`rows / hot_rows` of them and the broadcast key list has that size bound.
+instalment rows, and a key may hold far more. Detail views therefore go through
+`skew.balanced_left_join`, which spreads a hot key's rows over tasks by its size.
 Counts aggregate each history table per key before any join, which collapses
 hot keys map-side.
 """
@@ -37,38 +26,12 @@ from lendlake.functions.schemas import (
     POS_CASH,
     PREVIOUS,
 )
-from lendlake.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, hot_keys, salted_join
+from lendlake.operators.skew import DEFAULT_HOT_ROWS, balanced_left_join
 
 # Prefix for earlier-loan columns whose names clash with the applicant's.
 PREVIOUS_PREFIX = "prev_"
 
 
-def left_join_with_nulls(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """`left LEFT JOIN right USING (key)` with the left columns first, then the
-    right side's without the key. Every matching right row counts; a left row
-    without a match, or with a NULL key, appears once with NULL right columns.
-    Right-side keys with at least `hot_rows` rows are joined salted over
-    `salts` tasks."""
-    right_cols = [c for c in right.columns if c != key]
-    keyed = right.where(F.col(key).isNotNull())
-    per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(hot_keys(per_key, [key], "_rows", hot_rows))
-    cold = left.join(hot, on=key, how="left_anti").join(keyed.join(hot, on=key, how="left_anti"), on=key, how="inner")
-    spread = salted_join(left, keyed, key, hot, salts)
-    matched = cold.select(*left.columns, *right_cols).unionByName(spread.select(*left.columns, *right_cols))
-    fields = {f.name: f.dataType for f in right.schema.fields}
-    unmatched = left.join(per_key.select(key), on=key, how="left_anti").select(
-        *left.columns, *[F.lit(None).cast(fields[c]).alias(c) for c in right_cols]
-    )
-    return matched.unionByName(unmatched)
-
-
 def detail_view(
     apps: DataFrame,
     history: DataFrame,
@@ -85,7 +48,7 @@ def detail_view(
     if clashes and not prefix:
         raise ValueError(f"columns {clashes} exist on both sides; give a prefix for the history side")
     right = right.select(*[F.col(c).alias(f"{prefix}{c}") if c in clashes else F.col(c) for c in right.columns])
-    return left_join_with_nulls(apps, right, key, hot_rows)
+    return balanced_left_join(apps, right, key, hot_rows)
 
 
 def applicant_bureau(apps: DataFrame, bureau: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ exact rank here avoids that:
 
 1. rows are counted per distinct (region, amount), a map-side combined
    aggregate, so a heavily repeated amount becomes one row;
-2. a quantile sketch per region over its rows cuts the amounts into 1,024
-   value buckets. The boundaries are computed once and then fixed (collected as
-   a small table, or stored when regions are very many), so every branch of the
-   plan, and every recomputation after a lost executor, assigns the same
-   buckets;
+2. a quantile sketch per region over its rows cuts the amounts into value buckets,
+   whose number follows the session's shuffle partitions. The boundaries are
+   computed once and stored, so every branch of the plan, and every recomputation
+   after a lost executor, assigns the same buckets;
 3. a window per (region, bucket) gives the count of larger amounts inside the
    bucket, and a window over the per-bucket totals (at most one row per bucket
    and region) gives the count in the region's higher buckets;
 4. the rank, 1 plus the count of strictly larger amounts, is joined back to the
-   rows on (region, amount) with NULL-safe keys, through `skew.lookup_join`, so
-   an amount repeated on very many rows gets its rank by broadcast.
+   rows on (region, amount) with NULL-safe keys.
+
+All joins are plain: Spark broadcasts a stored table if it is small, and adaptive
+execution splits the tasks of a region or amount with very many rows otherwise.
 
 Ranks equal those of the plain window, ties sharing a rank and leaving gaps.
 NaN counts above every number and all NaNs tie, as in Spark's ordering of
@@ -35,20 +36,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.schemas import CREDIT, KEY, RANK, REGION
-from lendlake.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from lendlake.session import stored_copy
 
-# Buckets per region of the exact rank: a task sorts one bucket's distinct
-# amounts, so a region with a billion distinct amounts sorts about a million per
-# task, and assigning a bucket costs at most this many comparisons.
-DEFAULT_BUCKETS = 1_024
-# Regions whose boundaries are collected and broadcast; beyond this many the
-# boundaries are stored and joined instead. 4,096 regions of up to 1,025
-# boundaries make at most 34 MB.
-MAX_COLLECTED_GROUPS = 4_096
-# Bucket totals (three numbers each) up to which the approximate rank
-# broadcasts them instead of looking them up.
-MAX_BROADCAST_TOTALS = 1_000_000
+# Buckets per region of the exact rank, for each shuffle partition.
+BUCKETS_PER_PARTITION = 8
 # Every this many boundaries one goes into the coarse index of `_bucket`.
 COARSE_STEP = 32
 
@@ -72,40 +63,21 @@ def _bucket(value: Column, bounds: Column, coarse: Column) -> Column:
     return F.when(F.isnan(value), F.size(bounds) + 1).otherwise(below)
 
 
-def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> tuple[DataFrame, int | None]:
-    """Per group, the distinct values among `buckets + 1` approximate quantiles
-    of its non-NaN values, as a fixed table, and its number of groups when it
-    was collected (small enough to broadcast), else None.
-
-    A sketch's result depends on the order in which partial sketches merge, so
-    computing it twice could give two sets of boundaries. It is therefore
-    computed once: collected when there are at most `MAX_COLLECTED_GROUPS`
-    groups (at most that many rows of `buckets + 1` values, a summary like the
-    bounds Spark's range partitioner collects), else stored in the shared
-    folder.
-    """
+def _boundaries(df: DataFrame, group: str, value: str, buckets: int, accuracy: int) -> DataFrame:
+    """Per group, the distinct values among `buckets + 1` approximate quantiles of its
+    non-NaN values. A sketch's result depends on the order in which partial sketches
+    merge, so it is computed once and stored."""
     fractions = [i / buckets for i in range(buckets + 1)]
     numbers = F.when(~F.isnan(value), F.col(value).cast("double"))
     bounds = F.coalesce(F.array_distinct(F.percentile_approx(numbers, fractions, accuracy)), F.array().cast("array<double>"))
-    sketch = df.groupBy(group).agg(bounds.alias("_bounds"))
-    sketch = sketch.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % COARSE_STEP == 0))
-    rows = sketch.limit(MAX_COLLECTED_GROUPS + 1).collect()
-    if len(rows) <= MAX_COLLECTED_GROUPS:
-        return df.sparkSession.createDataFrame(rows, sketch.schema), len(rows)
-    return stored_copy(sketch, "rank-boundaries"), None
-
-
-def _with_bucket(df: DataFrame, group: str, value: str, bounds: tuple[DataFrame, int | None], hot_rows: int) -> DataFrame:
-    """Each row with `_b`, its bucket among its group's boundaries. A collected
-    boundary table is broadcast; a stored one is joined with `lookup_join`, so
-    groups with many rows get theirs by broadcast and the rest by shuffle."""
-    table, groups = bounds
-    if groups is not None:
-        b = F.broadcast(table.withColumnRenamed(group, "_g"))
-        joined = df.join(b, df[group].eqNullSafe(b["_g"]), "inner").drop("_g")
-    else:
-        joined = lookup_join(df, table, [group], hot_rows=hot_rows)
-    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"), F.col("_coarse"))).drop("_bounds", "_coarse")
+    sketch = df.groupBy(F.col(group).alias("_g")).agg(bounds.alias("_bounds"))
+    return stored_copy(sketch.withColumn("_coarse", F.filter("_bounds", lambda b, i: i % COARSE_STEP == 0)), "rank-boundaries")
+
+
+def _with_bucket(df: DataFrame, group: str, value: str, bounds: DataFrame) -> DataFrame:
+    """Each row with `_b`, its bucket among its group's boundaries."""
+    joined = df.join(bounds, df[group].eqNullSafe(bounds["_g"]))
+    return joined.withColumn("_b", _bucket(F.col(value), F.col("_bounds"), F.col("_coarse"))).drop("_g", "_bounds", "_coarse")
 
 
 def _bucket_totals(binned: DataFrame, group: str, weight: Column) -> DataFrame:
@@ -116,36 +88,29 @@ def _bucket_totals(binned: DataFrame, group: str, weight: Column) -> DataFrame:
     return totals.withColumn("_above_b", F.coalesce(F.sum("_t").over(higher), F.lit(0)))
 
 
-def rank_desc_within(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    buckets: int = DEFAULT_BUCKETS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+def _with_higher(binned: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """`binned` with `_above_b`, the weight in the higher buckets of its group."""
+    t = totals.select(F.col(group).alias("_g"), F.col("_b").alias("_tb"), "_above_b")
+    return binned.join(t, binned[group].eqNullSafe(t["_g"]) & (binned["_b"] == t["_tb"])).drop("_g", "_tb")
+
+
+def rank_desc_within(df: DataFrame, group: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
     with a strictly larger `value`, so ties share a rank and leave gaps."""
+    buckets = buckets or BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, 4 * buckets), hot_rows)
+    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, 4 * buckets))
     larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     binned = binned.withColumn("_above_in", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-    totals = _bucket_totals(binned, group, F.col("_n")).select(F.col(group).alias("_g"), F.col("_b").alias("_tb"), "_above_b")
-    joined = binned.join(totals, binned[group].eqNullSafe(totals["_g"]) & (binned["_b"] == totals["_tb"]))
-    ranked = joined.select(group, value, (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out))
-    return lookup_join(df, ranked, [group, value], counts=counts.withColumnRenamed("_n", "_rows"), hot_rows=hot_rows)
-
-
-def approx_rank_desc_within(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    relative_error: float = 0.01,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+    ranked = _with_higher(binned, _bucket_totals(binned, group, F.col("_n")), group).select(
+        F.col(group).alias("_rg"), F.col(value).alias("_rv"), (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out)
+    )
+    return df.join(ranked, df[group].eqNullSafe(ranked["_rg"]) & df[value].eqNullSafe(ranked["_rv"])).drop("_rg", "_rv")
+
+
+def approx_rank_desc_within(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
     """Adds `out`, an approximation of `rank_desc_within` that is at least 1,
     equal for equal values, never larger for a larger value, and off by at most
     `floor(relative_error * n)` for a group of n rows.
@@ -154,21 +119,12 @@ def approx_rank_desc_within(
     with rank error `relative_error / 400`, so a bucket holds at most about
     0.26% of its group. A group smaller than the sketch's exact range gets every
     one of its values as a boundary and is ranked exactly. Nothing is sorted:
-    the work is two aggregates and two lookups.
+    the work is two aggregates and two joins.
     """
     buckets = math.ceil(4 / relative_error)
     accuracy = math.ceil(400 / relative_error)
-    bounds = _boundaries(df, group, value, buckets, accuracy)
-    binned = _with_bucket(df, group, value, bounds, hot_rows)
-    totals = _bucket_totals(binned, group, F.lit(1))
-    groups = bounds[1]
-    if groups is not None and groups * (buckets + 2) <= MAX_BROADCAST_TOTALS:
-        # At most `buckets + 2` totals per collected group: a proven size.
-        t = F.broadcast(totals.select(F.col(group).alias("_g"), F.col("_b").alias("_tb"), "_above_b"))
-        ranked = binned.join(t, binned[group].eqNullSafe(t["_g"]) & (binned["_b"] == t["_tb"])).drop("_g", "_tb")
-    else:
-        counts = totals.select(group, "_b", F.col("_t").alias("_rows"))
-        ranked = lookup_join(binned, totals.select(group, "_b", "_above_b"), [group, "_b"], counts=counts, hot_rows=hot_rows)
+    binned = _with_bucket(df, group, value, _boundaries(df, group, value, buckets, accuracy))
+    ranked = _with_higher(binned, _bucket_totals(binned, group, F.lit(1)), group)
     return ranked.withColumn(out, (F.lit(1) + F.col("_above_b")).cast("int")).drop("_b", "_above_b")
 
 

@@ -1,87 +1,41 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""A left join that stays balanced when one key holds a large share of the rows.
 
-A shuffle join sends every row of a key to one task. Two patterns avoid that
-without relying on adaptive execution noticing the skew (it can only split a
-sort-merge join whose two inputs are fresh shuffles):
-
-- `lookup_join`, for a large side joined to a table with one row per key: keys
-  with at least `hot_rows` rows on the large side are answered by broadcasting
-  their table rows, of which there are at most `rows / hot_rows`; every other
-  key has fewer than `hot_rows` rows and goes through an ordinary shuffle join.
-- `salted_join`, for a side with many rows per hot key joined to a side with
-  few: the hot key's rows are spread over `salts` tasks by a deterministic salt
-  and its few partner rows are replicated once per salt value.
-
-Keys compare NULL-safely (NULL matches NULL), as group keys do.
+A shuffle join sends every row of a key to one task. Adaptive execution can split such
+a task only if nothing has partitioned either side before. Here the many rows of a hot
+key are spread over as many tasks as its size calls for, and its few partner rows are
+copied once for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows is treated as hot: about 100 MB of rows,
-# one comfortable task's worth.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_SALTS = 64
-
-
-def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    index = {k: i for i, k in enumerate(keys)}
-    return df.select(*[F.col(c).alias(f"{prefix}{index[c]}") if c in index else F.col(c) for c in df.columns])
-
+from lendlake.session import stored_copy
 
-def _match(left: DataFrame, left_names: Sequence[str], right: DataFrame, right_names: Sequence[str]) -> Column:
-    pairs = [left[a].eqNullSafe(right[b]) for a, b in zip(left_names, right_names)]
-    return reduce(lambda x, y: x & y, pairs)
-
-
-def hot_keys(counts: DataFrame, keys: Sequence[str], rows_col: str, hot_rows: int) -> DataFrame:
-    """Keys whose row count reaches `hot_rows`. There are at most total rows /
-    `hot_rows` of them, the size bound that lets them be broadcast."""
-    return counts.where(F.col(rows_col) >= hot_rows).select(*keys)
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    counts: DataFrame | None = None,
-    rows_col: str = "_rows",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """`rows INNER JOIN table` on NULL-safe equality of `keys`, where `table`
-    holds at most one row per key. `counts` (the keys and `rows_col`, the rows
-    of `rows` per key) may be passed when already computed. Output: the columns
-    of `rows`, then the other columns of `table`."""
-    if counts is None:
-        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(rows_col))
-    n = len(keys)
-    hot_names = [f"_h{i}" for i in range(n)]
-    table_names = [f"_t{i}" for i in range(n)]
-    hot = F.broadcast(_renamed(hot_keys(counts, keys, rows_col, hot_rows), keys, "_h"))
-    lookup = _renamed(table, keys, "_t")
-    hot_lookup = F.broadcast(lookup.join(hot, _match(lookup, table_names, hot, hot_names), "left_semi"))
-    hot_part = rows.join(hot_lookup, _match(rows, keys, hot_lookup, table_names), "inner")
-    cold_rows = rows.join(hot, _match(rows, keys, hot, hot_names), "left_anti")
-    cold_part = cold_rows.join(lookup, _match(cold_rows, keys, lookup, table_names), "inner")
-    out = [*rows.columns, *[c for c in table.columns if c not in keys]]
-    return hot_part.select(*out).unionByName(cold_part.select(*out))
-
-
-def salt(columns: Sequence[str], salts: int) -> Column:
-    """A salt in [0, salts) that depends only on the row and its input
-    partition, so a recomputed partition gets the same salts."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]), F.lit(salts))
+# Rows of one key that a task takes: about 100 MB.
+DEFAULT_HOT_ROWS = 1_000_000
 
 
-def salted_join(few: DataFrame, many: DataFrame, key: str, hot: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """`few INNER JOIN many USING (key)` for the `hot` keys only: `many`'s rows
-    are spread over `salts` tasks and `few`'s rows replicated once per salt."""
-    hot = F.broadcast(hot)
-    spread = many.join(hot, on=key, how="left_semi").withColumn("_salt", salt(many.columns, salts))
-    copies = few.join(hot, on=key, how="left_semi").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return copies.join(spread, on=[key, "_salt"], how="inner").drop("_salt")
+def key_salts(many: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """(key, salts) of the keys with more than `hot_rows` rows: over how many tasks
+    each is spread. Reads only the key column. The table is stored, so that joins know
+    its size and broadcast it only if it is small."""
+    counts = many.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    salts = F.ceil(F.col("rows") / hot_rows).cast("int").alias("_salts")
+    return stored_copy(counts.where(F.col("rows") > hot_rows).select(key, salts), "hot-keys")
+
+
+def balanced_left_join(few: DataFrame, many: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """`few LEFT JOIN many USING (key)`: the columns of `few`, then the others of
+    `many`. Every matching row counts; a row of `few` without a match, or with a NULL
+    key, appears once with NULLs."""
+    hot = key_salts(many, key, hot_rows)
+    copies = few.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+    # The salt depends on the row and its input partition only, so a retried task repeats it.
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), F.coalesce("_salts", F.lit(1))).cast("int")
+    spread = many.join(hot, key, "left").withColumn("_salt", drawn).drop("_salts").withColumn("_matched", F.lit(True))
+    joined = copies.join(spread, [key, "_salt"], "left")
+    # A hot key has matches; a copy of its partner row that met none of them is surplus.
+    kept = joined.where(F.col("_salts").isNull() | F.col("_matched"))
+    return kept.select(*few.columns, *[c for c in many.columns if c != key])

@@ -36,18 +36,22 @@ def skewed(spark):
     return spark.createDataFrame(rows, "SK_ID_CURR bigint, REGION_POPULATION_RELATIVE double, AMT_CREDIT double")
 
 
-def test_many_regions_use_stored_boundaries(skewed, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_COLLECTED_GROUPS", 2)
-    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=16, hot_rows=100)
-    assert {r.SK_ID_CURR: r.rk for r in got.collect()} == window_ranks(skewed)
-    approx = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region")
-    _check_approx(approx.collect(), window_ranks(skewed))
+def test_ranks_without_broadcasts(spark, skewed):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=16)
+        assert {r.SK_ID_CURR: r.rk for r in got.collect()} == window_ranks(skewed)
+        approx = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region")
+        _check_approx(approx.collect(), window_ranks(skewed))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_large_region_spreads_over_buckets(skewed):
     counts = skewed.groupBy("REGION_POPULATION_RELATIVE", "AMT_CREDIT").agg(F.count(F.lit(1)).alias("_n"))
     bounds = ranking._boundaries(counts, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", 16, 64)
-    binned = ranking._with_bucket(counts, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", bounds, 1_000_000)
+    binned = ranking._with_bucket(counts, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", bounds)
     sizes = [r["count"] for r in binned.where("REGION_POPULATION_RELATIVE = 0.5").groupBy("_b").count().collect()]
     assert len(sizes) >= 12 and max(sizes) <= 3 * sum(sizes) / 16
 
@@ -57,9 +61,9 @@ def window_ranks(df):
     return {r.SK_ID_CURR: r.rk for r in df.select("SK_ID_CURR", F.rank().over(w).alias("rk")).collect()}
 
 
-@pytest.mark.parametrize("buckets,hot_rows", [(1_024, 1_000_000), (1, 1), (7, 500), (64, 1_000_000)])
-def test_bucketed_rank_equals_window_rank(skewed, buckets, hot_rows):
-    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=buckets, hot_rows=hot_rows)
+@pytest.mark.parametrize("buckets", [None, 1, 7, 1_024])
+def test_bucketed_rank_equals_window_rank(skewed, buckets):
+    got = ranking.rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rk", buckets=buckets)
     assert got.count() == skewed.count()
     assert {r.SK_ID_CURR: r.rk for r in got.collect()} == window_ranks(skewed)
 
@@ -86,9 +90,8 @@ def _check_approx(rows, exact):
         assert all(a[1] >= b[1] for a, b in zip(numbers, numbers[1:]))
 
 
-@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
-def test_approx_rank_within_one_percent(skewed, hot_rows):
-    got = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region", hot_rows=hot_rows)
+def test_approx_rank_within_one_percent(skewed):
+    got = ranking.approx_rank_desc_within(skewed, "REGION_POPULATION_RELATIVE", "AMT_CREDIT", "rank_credit_region")
     assert got.count() == skewed.count()
     _check_approx(got.collect(), window_ranks(skewed))
 

@@ -1,12 +1,12 @@
-"""Hot keys: the salted detail join gives the rows of a plain left join."""
+"""Hot keys: the balanced join gives the rows of a plain left join, over many tasks."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows
-from lendlake.operators import history, quality
+from conftest import data_dir, plan_text, same_rows
+from lendlake.operators import history, quality, skew
 from lendlake.sources.files import read_source_table
 
 
@@ -47,7 +47,20 @@ def test_hot_key_rows_spread_over_tasks(spark, shuffled_joins):
     valid = quality.validated_applications(read_source_table(spark, root, "application_train"))
     payments = read_source_table(spark, root, "installments_payments")
     bulk = payments.groupBy("SK_ID_CURR").count().orderBy(F.desc("count")).first()
-    view = history.detail_view(valid.where(F.col("SK_ID_CURR") == bulk.SK_ID_CURR), payments, hot_rows=1_000)
+    view = history.detail_view(valid.where(F.col("SK_ID_CURR") == bulk.SK_ID_CURR), payments, hot_rows=50)
     per_task = view.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in per_task) == bulk["count"]
     assert max(r["count"] for r in per_task) < bulk["count"] / 4
+
+
+def test_salts_follow_the_size_of_the_key(spark):
+    rows = spark.range(1_000).selectExpr("CASE WHEN id < 700 THEN 1 WHEN id < 900 THEN 2 WHEN id < 990 THEN id END AS k", "id")
+    assert {r.k: r._salts for r in skew.key_salts(rows, "k", 100).collect()} == {1: 7, 2: 2}
+
+
+def test_detail_view_reads_the_history_twice_at_most(spark):
+    root = data_dir("sf0.01")
+    valid = quality.validated_applications(read_source_table(spark, root, "application_train"))
+    view = history.detail_view(valid, read_source_table(spark, root, "installments_payments"), hot_rows=1_000)
+    # The hot keys are found by one scan of the key column; the view itself scans once.
+    assert plan_text(view).count("installments_payments.parquet") == 1
