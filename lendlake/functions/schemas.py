@@ -75,10 +75,10 @@ APPLICATION_SCHEMA = T.StructType(
 APPLICATION_COLUMNS = tuple(f.name for f in APPLICATION_SCHEMA.fields)
 
 
-def declared_type(name: str) -> T.DataType:
+def declared_type(name: str) -> T.DataType | None:
     """Declared type of a column by naming convention: ids are bigint, flags and
     counts of days, months or children are int, amounts, ratios and scores are
-    double, everything else is text."""
+    double, names and codes of applications are text. None for unknown columns."""
     if name.startswith("SK_ID_"):
         return T.LongType()
     if name in _DOUBLE_DAY_COUNTS:
@@ -87,7 +87,7 @@ def declared_type(name: str) -> T.DataType:
         return T.IntegerType()
     if name.startswith(("AMT_", "EXT_SOURCE", "CNT_", "NUM_")) or name == REGION:
         return T.DoubleType()
-    return T.StringType()
+    return APPLICATION_SCHEMA[name].dataType if name in APPLICATION_COLUMNS else None
 
 
 # Whole-number columns whose names do not start with DAYS_ or MONTHS_.
@@ -111,8 +111,9 @@ def _typed(c: Column, name: str, target: T.DataType) -> Column:
 
 
 def typed_columns(df: DataFrame, types: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Convert every column to its declared type, turning values that do not
-    convert into NULL instead of failing the job (ANSI casts would throw).
+    """Convert every known column to its declared type, turning values that do not
+    convert into NULL instead of failing the job (ANSI casts would throw). Columns
+    without a declared type stay as they are.
 
     `types` overrides the naming convention of `declared_type` per column.
     """
@@ -120,7 +121,7 @@ def typed_columns(df: DataFrame, types: dict[str, T.DataType] | None = None) ->
     cols = []
     for field in df.schema.fields:
         target = types.get(field.name) or declared_type(field.name)
-        if field.dataType == target:
+        if target is None or field.dataType == target:
             cols.append(F.col(field.name))
         else:
             cols.append(_typed(F.col(field.name), field.name, target).alias(field.name))

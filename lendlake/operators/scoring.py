@@ -34,14 +34,22 @@ def _prepare_sql() -> str:
     return f"SELECT *, {', '.join(cols)} FROM __THIS__"
 
 
-def default_model_pipeline(max_iter: int = 40, max_depth: int = 4, seed: int = 7) -> Pipeline:
-    values = [f"{f}_value" for f in MODEL_FEATURES]
-    filled = [f"{f}_filled" for f in MODEL_FEATURES]
+def known_features(rows: DataFrame) -> list[str]:
+    """The features that hold a number on some row; the others have no median."""
+    numbers = [F.count(F.nullif(F.col(f).cast("double"), F.lit(float("nan")))).alias(f) for f in MODEL_FEATURES]
+    counts = rows.agg(*numbers).first()
+    return [f for f in MODEL_FEATURES if counts[f]]
+
+
+def default_model_pipeline(known: list[str], max_iter: int = 40, max_depth: int = 4, seed: int = 7) -> Pipeline:
+    """The model over the `known` features and the missing-value flags of all."""
+    values = [f"{f}_value" for f in known]
+    filled = [f"{f}_filled" for f in known]
     flags = [f"{f}_missing" for f in MODEL_FEATURES]
     return Pipeline(
         stages=[
             SQLTransformer(statement=_prepare_sql()),
-            Imputer(inputCols=values, outputCols=filled, strategy="median"),
+            *([Imputer(inputCols=values, outputCols=filled, strategy="median")] if known else []),
             VectorAssembler(inputCols=filled + flags, outputCol="features"),
             GBTClassifier(
                 labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed, stepSize=0.1
@@ -56,7 +64,7 @@ def _labelled(mart: DataFrame) -> DataFrame:
 
 def train_default_model(mart: DataFrame) -> PipelineModel:
     """Fit the default model on every labelled row of the mart."""
-    return default_model_pipeline().fit(_labelled(mart))
+    return default_model_pipeline(known_features(mart)).fit(_labelled(mart))
 
 
 def load_default_model(path: str) -> PipelineModel:
@@ -83,7 +91,7 @@ def evaluate_default_model(mart: DataFrame) -> DataFrame:
     labelled = _labelled(mart).withColumn("_holdout", holdout_flag())
     train = labelled.where(~F.col("_holdout"))
     test = labelled.where(F.col("_holdout"))
-    model = default_model_pipeline().fit(train)
+    model = default_model_pipeline(known_features(train)).fit(train)
     predicted = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     predicted = predicted.select("label", "rawPrediction", "p")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")

@@ -1,9 +1,10 @@
 """The query catalogue: each function takes a session and the folder holding the
 raw tables (`<folder>/<table>.parquet`) and returns the query's DataFrame.
 
-Queries compose the operators lazily; only the ones whose purpose is to store a
-table (silver, its catalog copy, the quarantine, a gold copy, a model) write,
-and they write under the session's shared folder (see `lendlake.session`).
+Queries compose the operators. Those that store a table (silver, its catalog copy, the
+quarantine, a gold copy, a model) or an interim result (rank boundaries, hot keys) run
+jobs while they are built, and write under the session's shared folder (see
+`lendlake.session`).
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def silver_credits(spark, root):
 
 def managed_table_sink(spark, root):
     """Silver replaced as the catalog table `default.silver_credits`, read by name."""
-    write_managed_table(silver_frame(spark, root), silver_plan.CATALOG_TABLE)
+    write_managed_table(silver_frame(spark, root), silver_plan.CATALOG_TABLE, work_folder(spark, "catalog"))
     return spark.table(silver_plan.CATALOG_TABLE)
 
 
@@ -324,15 +325,16 @@ def mart_invariants_check(spark, root):
 # Default model
 def default_risk_scoring(spark, root):
     """Train the default model on the risk mart, keep it in the shared folder,
-    and score every applicant with the stored model."""
-    mart = dm_risque(spark, root)
+    and score every applicant with the stored model. The mart is stored once, as
+    training reads it many times."""
+    mart = stored_copy(dm_risque(spark, root), "model-mart")
     path = table_path(work_folder(spark, "models"), "default_model")
     scoring.train_default_model(mart).write().overwrite().save(path)
     return scoring.score(scoring.load_default_model(path), mart)
 
 
 def default_model_evaluation(spark, root):
-    return scoring.evaluate_default_model(dm_risque(spark, root))
+    return scoring.evaluate_default_model(stored_copy(dm_risque(spark, root), "model-mart"))
 
 
 # Expected-result SQL (DuckDB) of the catalogue queries over the raw tables, used by

@@ -28,6 +28,7 @@ from lendlake.functions.schemas import (
 from lendlake.operators.features import BUREAU_FEATURES_CTE_SQL, PAYMENT_FEATURES_CTE_SQL, bureau_features, payment_features
 from lendlake.operators.quality import VALID_CTE_SQL, validated_applications
 from lendlake.operators.ranking import RANK_CTE_SQL, rank_credit_in_region
+from lendlake.session import work_folder
 from lendlake.sources.files import parquet_scan
 from lendlake.sources.sinks import managed_table_sink, partitioned_parquet_sink, stamp_ingest_date
 
@@ -66,11 +67,12 @@ def store_silver(
     given, the unpartitioned catalog copy. The catalog copy is filled from the
     written files rather than by recomputing silver. `files` caps the files per
     date; by default there is one per task of the final stage, so the count
-    follows the data size. Returns the rows written."""
+    follows the data size. Where a leftover warehouse folder blocks the catalog
+    copy, it goes to a new work folder. Returns the rows written."""
     rows = partitioned_parquet_sink(silver, path, files)
     if table:
         stored = read_silver(silver.sparkSession, path, silver.schema)
-        managed_table_sink(stored, table)
+        managed_table_sink(stored, table, work_folder(silver.sparkSession, "catalog"))
     return rows
 
 

@@ -16,33 +16,45 @@ def read_source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, f"{name}.parquet"))
 
 
+# How exports are written and read: quotes are doubled, blanks around values count, an
+# empty field is NULL and a quoted empty one an empty string.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for an empty field while reading, as Spark would else take `""` for NULL too.
+NO_VALUE = "\x00"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": NO_VALUE, "enforceSchema": False}
+INFERRED_TYPES = (T.IntegerType, T.LongType, T.DoubleType)
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | str | None = None,
-    multi_line: bool = False,
+    schema: T.StructType | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """A CSV export with a header. Without `schema`, column types are inferred
-    from the text (whole numbers int or bigint, other numbers and NaN double,
-    the rest string), which costs an extra pass over the files; give a schema
-    to skip it. Empty fields read as NULL, and blanks around values are kept.
-    `multi_line` allows quoted values with line breaks, at the price of reading
-    each file in one task."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", multi_line)
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    reader = reader.option("escape", '"')
+    """A CSV export with a header. With a `schema`, columns are matched by their name
+    in the header, whatever their order; a missing one is an error. Without one, types
+    are inferred from the text (whole numbers int or bigint, other numbers and NaN
+    double, anything else string), which costs an extra pass over the files.
+
+    Values may hold line breaks, so each file is read by one task; exports without
+    any can be split with `multi_line=False`."""
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        found = reader.option("inferSchema", True).csv(path).schema
+        types = [f.dataType if isinstance(f.dataType, INFERRED_TYPES) else T.StringType() for f in found]
+        return reader.schema(T.StructType([T.StructField(f.name, t) for f, t in zip(found, types)])).csv(path)
+    header = csv_text_scan(spark, path, multi_line).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no columns {missing}")
+    known = {f.name: f.dataType for f in schema}
+    ordered = T.StructType([T.StructField(name, known.get(name, T.StringType())) for name in header])
+    return reader.schema(ordered).csv(path).select(*schema.names)
 
 
-def csv_text_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def csv_text_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A CSV export with a header, every column read as text."""
-    reader = spark.read.option("header", True).option("multiLine", multi_line)
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    return reader.option("escape", '"').csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
 
 
 def parquet_scan(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -60,6 +72,4 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write a table as CSV with a header; NULL becomes an empty field, strings
     are quoted when needed and keep their blanks."""
     out = df if files is None else df.repartition(files)
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
-    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    writer.csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

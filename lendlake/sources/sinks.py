@@ -60,15 +60,14 @@ def parquet_sink(df: DataFrame, path: str) -> int:
     return int(observation.get["rows"])
 
 
-def managed_table_sink(df: DataFrame, name: str) -> int:
+def managed_table_sink(df: DataFrame, name: str, other_location: str | None = None) -> int:
     """Replace the unpartitioned Parquet catalog table `name`, so SQL users
     reach it by name. Returns the rows written.
 
     The table is a managed table in the session's warehouse. A warehouse folder
-    left by an earlier process whose catalog did not survive blocks creating
-    the managed table, and this library deletes no data it did not write in the
-    same run; the table is then written under a new folder in the shared folder
-    and registered there under the same name.
+    left by an earlier process whose catalog did not survive blocks that, and this
+    library deletes no data it did not write in the same run. It is an error, unless
+    the caller names `other_location`, a new folder for an external table instead.
     """
     spark = df.sparkSession
     observed, observation = _observed(df)
@@ -79,12 +78,11 @@ def managed_table_sink(df: DataFrame, name: str) -> int:
     except Exception as err:
         if "LOCATION_ALREADY_EXISTS" not in str(err):
             raise
-    from lendlake.session import work_folder
-
-    path = work_folder(spark, name.replace(".", "_"))
-    rows = parquet_sink(df, path)
+        if other_location is None:
+            raise FileExistsError(f"the warehouse holds a folder for {name} that no catalog knows; remove it or give other_location") from err
+    rows = parquet_sink(df, other_location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=other_location, source="parquet")
     spark.catalog.refreshTable(name)
     return rows
 

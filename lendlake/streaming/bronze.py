@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.schemas import DATE_COLUMNS
+from lendlake.sources.files import CSV_READ_OPTIONS
 from lendlake.sources.sinks import stamp_ingest_date
 
 
@@ -29,9 +30,9 @@ def start_bronze_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start landing the CSV files (with a header) that appear in `landing`."""
-    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    """Start landing the CSV files that appear in `landing`. Their
+    header must name the columns of `schema` in its order; another file stops the stream."""
+    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS, multiLine=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stamped = stamp_ingest_date(reader.csv(landing), ingest_date)

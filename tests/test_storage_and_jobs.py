@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from conftest import data_dir, same_rows
 from fixtures import golden_tables
 from lendlake.functions import schemas as S
-from lendlake.operators import history, marts, reports
+from lendlake.functions.schemas import typed_columns
+from lendlake.operators import audit, history, marts, quality, reports, scoring
 from lendlake.plans.ingest import ingest_bronze, load_sources_to_database
 from lendlake.plans.publish import MART_SCHEMAS, export_gold, publish_marts
 from lendlake.plans.refresh import refresh
-from lendlake.plans.silver import build_silver, read_silver, store_silver
+from lendlake.plans.silver import build_silver, read_silver, refine, store_silver
 from lendlake.sources import files
 from lendlake.sources.jdbc import Database, jdbc_range_scan, jdbc_scan, jdbc_sink
 from lendlake.sources.sinks import managed_table_sink, parquet_sink, partitioned_parquet_sink, stamp_ingest_date
@@ -32,7 +33,7 @@ def new_dir(scratch_dir: str, name: str) -> str:
 
 def derby(scratch_dir: str) -> Database:
     folder = new_dir(scratch_dir, "derby")
-    return Database(url=f"jdbc:derby:{folder}/db;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver", nan_safe=False)
+    return Database(url=f"jdbc:derby:{folder}/db;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver", nan_safe=False, doubles_as_text=True)
 
 
 def rows(df):
@@ -214,7 +215,7 @@ def test_managed_table_sink_replaces(spark):
     assert same_rows(rows(spark.table("default.replaced_table")), rows(t["pos_cash_balance"]))
 
 
-def test_managed_table_sink_survives_a_leftover_warehouse_folder(spark):
+def test_managed_table_sink_with_a_leftover_warehouse_folder(spark, scratch_dir):
     warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
     leftover = os.path.join(warehouse, "leftover_table")
     os.makedirs(leftover, exist_ok=True)
@@ -222,7 +223,70 @@ def test_managed_table_sink_survives_a_leftover_warehouse_folder(spark):
     with open(os.path.join(leftover, "part-00000.txt"), "w") as f:
         f.write("left by an earlier run\n")
     t = golden_tables(spark)
-    assert managed_table_sink(t["bureau"], "default.leftover_table") == 5
-    assert managed_table_sink(t["pos_cash_balance"], "default.leftover_table") == 2
+    with pytest.raises(FileExistsError):
+        managed_table_sink(t["bureau"], "default.leftover_table")
+    assert managed_table_sink(t["bureau"], "default.leftover_table", new_dir(scratch_dir, "table")) == 5
+    assert managed_table_sink(t["pos_cash_balance"], "default.leftover_table", new_dir(scratch_dir, "table")) == 2
     assert same_rows(rows(spark.table("default.leftover_table")), rows(t["pos_cash_balance"]))
     assert os.path.exists(os.path.join(leftover, "part-00000.txt"))
+
+
+def test_csv_values_survive_the_round_trip(spark, scratch_dir):
+    made = spark.createDataFrame(
+        [("two\nlines", "", "2024-01-05", "true", "99999999999999999999", 1), (None, 'a "q", b', "2024-01-06", "false", "1", 2)],
+        "text string, other string, day string, flag string, long_number string, n int",
+    )
+    path = new_dir(scratch_dir, "csv-values")
+    files.write_csv(made, path, 1)
+    back = files.csv_scan(spark, path)
+    assert back.schema.simpleString() == made.schema.simpleString()
+    assert same_rows(rows(back), rows(made))
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch_dir):
+    made = spark.createDataFrame([(1, "x", 0.5)], "a int, b string, c double")
+    path = new_dir(scratch_dir, "csv-order")
+    files.write_csv(made, path)
+    for multi_line in (True, False):
+        assert rows(files.csv_scan(spark, path, made.select("c", "a").schema, multi_line)) == [(0.5, 1)]
+    with pytest.raises(ValueError):
+        files.csv_scan(spark, path, spark.createDataFrame([], "a int, z int").schema)
+
+
+def test_databases_without_nan_keep_numeric_columns(spark, scratch_dir):
+    text = derby(scratch_dir)
+    db = Database(text.url, text.driver, nan_safe=False)
+    made = spark.createDataFrame([(1, 0.5), (2, float("nan")), (3, None)], "K int, X double")
+    assert jdbc_sink(made, db, "numbers_t") == 3
+    back = jdbc_range_scan(spark, db, "numbers_t", "K", ranges=2)
+    assert back.schema["X"].dataType.simpleString() == "double"
+    assert sorted(rows(back)) == [(1, 0.5), (2, None), (3, None)]
+
+
+def test_each_invariant_fails_on_damaged_marts(spark):
+    t = golden_tables(spark)
+    valid = quality.validated_applications(t["application_train"])
+    silver = refine(valid, t["bureau"], t["installments_payments"], dt.date(2024, 1, 1)).cache()
+    good = {"dm_marketing": marts.dm_marketing(silver), "dm_risque": marts.dm_risque(silver), "dm_bi": marts.dm_bi(silver)}
+    failed = lambda s, m: {r.check_name for r in audit.mart_invariants(s, m, valid, t["bureau"]).collect() if not r.passed}
+    twice = {name: mart.unionByName(mart) for name, mart in good.items()}
+    assert failed(silver, good) == set()
+    assert "silver_key_unique" in failed(silver.unionByName(silver), good)
+    assert failed(silver, good | {"dm_risque": twice["dm_risque"]}) == {"risque_rows_equal_silver", "pages_tile_marts"}
+    assert failed(silver, good | {"dm_bi": twice["dm_bi"]}) == {"bi_clients_sum_equal_silver", "pages_tile_marts"}
+    assert failed(silver, good | {"dm_marketing": good["dm_marketing"].limit(1)}) == {"marketing_equals_no_bureau_applicants"}
+    with pytest.raises(Exception, match="consistency check failed"):
+        audit.fail_on_false(audit.mart_invariants(silver, twice, valid, t["bureau"])).collect()
+
+
+def test_unknown_columns_keep_their_type(spark):
+    made = spark.createDataFrame([("7", 1, 2.5, "1.0")], "SK_ID_CURR string, FLAG_MOBIL int, OWN_CAR_AGE double, TARGET string")
+    assert typed_columns(made).schema.simpleString() == "struct<SK_ID_CURR:bigint,FLAG_MOBIL:int,OWN_CAR_AGE:double,TARGET:int>"
+
+
+def test_model_accepts_a_feature_without_values(spark):
+    rows_ = [(i, i % 2, float(i), 1.0, None, i, float("nan"), i % 7, 1) for i in range(60)]
+    mart = spark.createDataFrame(rows_, "SK_ID_CURR long, TARGET int, AMT_CREDIT double, AMT_INCOME_TOTAL double, "
+                                 "nb_credits_externes long, total_days_credit long, avg_payment double, nb_paiements long, rank_credit_region int")
+    scored = scoring.score(scoring.train_default_model(mart), mart).collect()
+    assert len(scored) == 60 and all(0 <= r.p_default <= 1 for r in scored)
