@@ -8,14 +8,12 @@ import numpy as np
 import pyarrow as pa
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 1 << 20) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables that hold only complete groups, with the first row of each group, from
-    batches sorted by their first column (integers). At most one group and one batch
-    are held."""
+    batches sorted by their first column (integers). At most one group and `rows` more
+    rows are held."""
     kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows)):
         keys = batch.column(0).to_numpy(zero_copy_only=False)
         last = int(np.searchsorted(keys, keys[-1]))
         if last or kept and kept[-1].column(0)[-1].as_py() != keys[0]:

@@ -34,10 +34,12 @@ from lendlake.session import stored_copy
 
 LENGTH = 200
 # Texts whose hashes are worked out at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # A run of suffixes as one number: first start, number of starts, some bits of the
 # text's hash, which tell rows apart that share a doc_id.
 COUNT_BITS, TEXT_BITS = 8, 20
+# Runs that are sorted together, if no bucket has more.
+SORTED_ROWS = 2_048
 # Different runs that one bucket may hold before it is cut by string.
 LARGE_BUCKET = 512
 
@@ -224,7 +226,7 @@ def repeats_in_buckets(rows: DataFrame) -> DataFrame:
     """(doc_id, place) of the repeated stretches of runs with text, bucket by bucket."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held, _ in whole_groups(batches):
+        for held, _ in whole_groups(batches, SORTED_ROWS):
             texts = held["raw"].to_pylist()
             raw = np.frombuffer(b"".join(texts), np.uint8)
             stops = np.cumsum([len(t) for t in texts])
