@@ -72,13 +72,14 @@ def learn_hosts(pages: DataFrame) -> DataFrame:
         ),
         "url-paths",
     )
-    at_depth = Window.partitionBy("host", "depth")
+    segments = paths.select("host", "pages", F.posexplode("segments").alias("depth", "segment"))
+    at_depth = stored_copy(segments.groupBy("host", "depth").agg(F.sum("pages").alias("all_pages")), "url-depths")
     fixed = (
-        paths.select("host", "pages", F.posexplode("segments").alias("depth", "segment"))
-        .groupBy("host", "depth", "segment")
+        segments.groupBy("host", "depth", "segment")
         .agg(F.sum("pages").alias("pages"))
-        .withColumn("share", F.col("pages") / F.sum("pages").over(at_depth))
-        .where((F.col("share") >= FIXED_SHARE) & (F.col("pages") >= FIXED_PAGES))
+        .where(F.col("pages") >= FIXED_PAGES)
+        .join(at_depth, ["host", "depth"])
+        .where(F.col("pages") >= FIXED_SHARE * F.col("all_pages"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.concat_ws("/", "depth", "segment"))).alias("fixed"))
     )
