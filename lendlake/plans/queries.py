@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import schemas as S
-from lendlake.operators import audit, features, history, marts, paging, quality, ranking, repayment, reports, scorecard, scoring
+from lendlake.operators import audit, features, history, marts, paging, propensity, quality, ranking, repayment, reports, scorecard, scoring
 from lendlake.plans import silver as silver_plan
 from lendlake.plans import validation as validation_plan
 from lendlake.session import stored_copy, work_folder
@@ -271,6 +271,14 @@ def weight_of_evidence(spark, root):
     return scorecard.weight_of_evidence(_valid(spark, root))
 
 
+def first_credit_propensity(spark, root):
+    """Prospects by their likelihood to take up a first credit. The applicants with
+    their ranks are stored once, for training and scoring."""
+    valid = _valid(spark, root).join(rank_credit_in_region(spark, root).select(S.KEY, S.RANK), S.KEY)
+    applicants = stored_copy(features.attach_bureau_features(valid, _table(spark, root, S.BUREAU)), "propensity-applicants")
+    return propensity.first_credit_propensity(applicants, marts.dm_marketing(applicants), _table(spark, root, S.PREVIOUS))
+
+
 def default_training_table(spark, root):
     return scorecard.default_training_table(_valid(spark, root), _tables(spark, root))
 

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from conftest import data_dir, same_rows
-from lendlake.operators import features, quality, scoring
+from lendlake.operators import features, propensity, quality, scoring
 from lendlake.plans import queries as Q
 from lendlake.sources import files
 from lendlake.streaming.bronze import start_bronze_ingest
@@ -90,3 +90,22 @@ def test_model_evaluation_reports_holdout_quality(spark):
     assert 0.0 <= metrics["auc_roc"] <= 1.0
     valid = quality.validated_applications(files.read_source_table(spark, data_dir("sf0.01"), "application_train"))
     assert metrics["n_holdout"] + metrics["n_train"] == valid.count()
+
+
+def test_propensities_match_what_prospects_did_before(spark):
+    root = data_dir("sf0.1")
+    got = Q.first_credit_propensity(spark, root).collect()
+    mart = {r.SK_ID_CURR: (r.AMT_CREDIT, r.AMT_INCOME_TOTAL, r.NAME_CONTRACT_TYPE, r.CODE_GENDER, r.rank_credit_region)
+            for r in Q.dm_marketing(spark, root).collect()}
+    assert {r.SK_ID_CURR for r in got} == set(mart) and len(got) == len(mart)
+    ordered = sorted(got, key=lambda r: (-r.propensity, r.SK_ID_CURR))
+    assert [r.position for r in ordered] == list(range(1, len(got) + 1))
+    assert all(0 <= r.propensity <= 1 for r in got)
+    by_features = {}
+    assert all(by_features.setdefault(str(mart[r.SK_ID_CURR]), r.propensity) == r.propensity for r in got)
+    outcomes = propensity.offer_outcomes(files.read_source_table(spark, root, "previous_application")).collect()
+    propensities = {r.SK_ID_CURR: r.propensity for r in got}
+    known = [(r.label, r.weight, propensities[r.SK_ID_CURR]) for r in outcomes if r.SK_ID_CURR in propensities]
+    weight = sum(w for _, w, _ in known)
+    assert weight >= 1_000
+    assert abs(sum(w * (p - label) for label, w, p in known) / weight) < 0.05
