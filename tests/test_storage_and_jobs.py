@@ -16,6 +16,7 @@ from fixtures import golden_tables
 from lendlake.functions import schemas as S
 from lendlake.functions.schemas import typed_columns
 from lendlake.operators import audit, history, marts, quality, reports, scoring
+from lendlake.plans.erasure import erase_applicants
 from lendlake.plans.ingest import ingest_bronze, load_sources_to_database
 from lendlake.plans.publish import MART_SCHEMAS, export_gold, publish_marts
 from lendlake.plans.refresh import refresh
@@ -181,6 +182,33 @@ def test_refresh_rerun_publishes_the_same_tables(spark, scratch_dir):
         assert same_rows(rows(published), again)
 
 
+def test_erased_applicants_leave_no_trace(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    paths, schemas = _stage_sources(spark, scratch_dir, root)
+    source_db, serving_db = derby(scratch_dir), derby(scratch_dir)
+    applications = files.read_source_table(spark, root, S.APPLICATIONS)
+    jdbc_sink(applications, source_db, S.APPLICATIONS)
+    history_paths = {n: p for n, p in paths.items() if n != S.APPLICATIONS}
+    lake, gold = new_dir(scratch_dir, "lake"), new_dir(scratch_dir, "gold")
+    refresh(spark, lake, gold, D1, source_db, history_paths, serving_db, schemas, None)
+    ids = applications.select("SK_ID_CURR").where("SK_ID_CURR % 7 = 0").union(spark.createDataFrame([(None,), (-5,)], "SK_ID_CURR long"))
+    first = {r.table_name: r for r in erase_applicants(spark, lake, gold, D1, ids, serving_db, None).collect()}
+    bronze = {n: files.parquet_scan(spark, os.path.join(lake, "bronze", n)) for n in S.SOURCE_TABLES}
+    for name, table in bronze.items():
+        assert table.count() == first[name].rows_after < first[name].rows_before
+        if name != S.BUREAU_BALANCE:
+            assert table.where("SK_ID_CURR % 7 = 0").join(ids, "SK_ID_CURR", "left_semi").isEmpty()
+    assert bronze[S.APPLICATIONS].where("SK_ID_CURR IS NULL").count() == applications.where("SK_ID_CURR IS NULL").count()
+    clean = dm_bi_of(bronze)
+    assert same_rows(rows(spark.read.parquet(os.path.join(gold, "dm_bi"))), rows(clean))
+    again = erase_applicants(spark, lake, gold, D1, ids, serving_db, None).collect()
+    assert all(r.rows_before == r.rows_after == first[r.table_name].rows_after for r in again)
+
+
+def dm_bi_of(tables):
+    return marts.dm_bi(quality.validated_applications(tables[S.APPLICATIONS].drop("year", "month", "day")))
+
+
 def test_refresh_stops_before_silver_when_a_needed_table_fails(spark, scratch_dir):
     root = data_dir("sf0.001")
     paths, schemas = _stage_sources(spark, scratch_dir, root)
