@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.ordering import nulls_last_key, unpack_key
 from lendlake.functions.schemas import APPLICATION_COLUMNS, CREDIT, INCOME, KEY, TARGET
+from lendlake.session import stored_copy
 
 RULE_NAMES = {
     1: "key_not_null",
@@ -114,15 +115,15 @@ def validation_rejects(raw: DataFrame, key: str = KEY) -> DataFrame:
     survivor, exact copies of the survivor included, carry rule 2, so these rows
     and `validated_applications` together give back the input as a multiset.
 
-    Copies of the survivor are told apart by a per-row id, and the survivor is the
-    lowest id among them; excluding it is an anti join on (key, row id), which
+    Copies of the survivor are told apart by a per-row id, stored with the rows so that
+    every use sees the same, and the survivor is the lowest id among them; excluding it is an anti join on (key, row id), which
     has no hot key however many copies a row has.
     """
     flagged = raw.withColumn("reject_rule", first_broken_rule(key))
     broken = flagged.where(F.col("reject_rule").isNotNull())
     passing = flagged.where(F.col("reject_rule").isNull()).drop("reject_rule")
     others = [c for c in raw.columns if c != key]
-    passing = passing.withColumn("_row", F.monotonically_increasing_id())
+    passing = stored_copy(passing.withColumn("_row", F.monotonically_increasing_id()), "validation-rows")
     survivor = passing.groupBy(key).agg(
         F.min(F.struct(nulls_last_key(others).alias("k"), F.col("_row").alias("r"))).getField("r").alias("_row")
     )
