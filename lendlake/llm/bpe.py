@@ -32,7 +32,7 @@ from lendlake.llm.tables import table
 # The split pattern of the public byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct chunks, words and token pairs a worker keeps before it starts afresh.
-KEPT = 1_000_000
+KEPT = 1_500_000
 # Characters whose words are held at once.
 BLOCK_CHARS = 1 << 20
 DECODED_ROWS = 256
@@ -58,7 +58,6 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         self.bytes_of = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -116,29 +115,41 @@ class ByteBpe:
         """Token ids (native 32-bit integers) of every distinct word. Sorted order makes the walk over the
         trie depth first: the states of the current path are a stack, cut back to the
         prefix a word shares with the one before it."""
-        ids, longest, follows, may_follow = self.ids, self.longest, self.follows, self.may_follow
-        states: list[tuple[int, int]] = []  # last token and its start, for the prefix of each length
+        ids, follows, may_follow = self.ids, self.follows, self.may_follow
+        lasts: list[int] = []  # the last token of the prefix of each length, and its start
+        starts: list[int] = []
         before, out = b"", {}
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((before, word)))
-            del states[shared:]
-            start = states[-1][1] if states else 0
-            for end in range(shared + 1, len(word) + 1):
+            size, shared = len(word), 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
+            del lasts[shared:], starts[shared:]
+            start = starts[-1] if shared else 0
+            for end in range(shared + 1, size + 1):
                 # Only one entry fits; most often it starts where the last one did, or later.
-                for start in chain(range(start, end), range(start - 1, max(0, end - longest) - 1, -1)):
+                first = start
+                while True:
                     token = ids.get(word[start:end])
-                    if token is None:
-                        continue
-                    if not start:
-                        break
-                    pair = states[start - 1][0], token
-                    if follows[pair] if pair in follows else may_follow(*pair):
-                        break
-                states.append((token, start))
+                    if token is not None:
+                        if not start:
+                            break
+                        pair = lasts[start - 1], token
+                        if follows[pair] if pair in follows else may_follow(*pair):
+                            break
+                    if start >= first:
+                        start += 1
+                        if start == end:
+                            start = first - 1
+                    else:
+                        start -= 1
+                lasts.append(token)
+                starts.append(start)
             tokens, end = [], len(word)
             while end:
-                token, end = states[end - 1]
-                tokens.append(token)
+                tokens.append(lasts[end - 1])
+                end = starts[end - 1]
             out[word] = array("i", tokens[::-1]).tobytes()
             before = word
         return out
