@@ -83,11 +83,11 @@ def anchored_runs(docs: DataFrame) -> DataFrame:
                 size += len(held[-1])
                 if size >= BLOCK_BYTES or at == batch.num_rows - 1:
                     block = Block(held)
-                    text, start, last, anchor = block.anchored(LENGTH)
+                    row, start, last, anchor = block.anchored(LENGTH)
                     content = block.hashes(start, last + LENGTH) + (last - start).astype(np.uint64)
                     marks = np.array([text_mark(t) if len(t) >= LENGTH else 0 for t in held], np.int64)
-                    place = ((start - block.starts[text]) << COUNT_BITS | (last - start + 1)) << TEXT_BITS | marks[text]
-                    columns = [ids.take(pa.array(text + first)), pa.array(place), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
+                    place = ((start - block.starts[row]) << COUNT_BITS | (last - start + 1)) << TEXT_BITS | marks[row]
+                    columns = [ids.take(pa.array(row + first)), pa.array(place), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
                     yield pa.record_batch(columns, ["doc_id", "place", "anchor", "content"])
                     held, size, first = [], 0, at + 1
 

@@ -17,6 +17,7 @@ from lendlake.llm import bpe, packing, pages, quality, sharding, urls
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 BYTE_BPE, WORD_BPE = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "word_bpe_49k.json")
+# Made up for the tests, as is the page below.
 ODD_TEXTS = [
     "", " ", "a  b", "a\n  b\t\tc ", " x", "x\n", "a<|endoftext|>b <|endoftext|>", "aaaaaaaaaa aaaa", "don't we're I'LL", "日本語 🙂🙂",
     "12345 678", "\x1c a\x1cb", "x​z 　y", "a\r\nb", "----------------", "İi. Å.", "<|STARTOFTEXT|> <|startoftext|>.", None,
