@@ -30,7 +30,7 @@ from lendlake.session import stored_copy
 
 END = b"\0\0\0\0"
 # Distinct words whose token ids a Python worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_250_000
 # Partitions whose opened sequences meet in one partition of the next round.
 MERGED = 32
 PIECE = "array<struct<piece int, start long, length long, ids_crc32 long>>"
