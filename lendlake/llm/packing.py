@@ -188,7 +188,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def packed_texts(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Cut and pack the texts of `docs` (doc_id, text); other columns are ignored."""
-    pieces = docs.select("doc_id", F.explode(cut(F.col("text"), tokenizer, capacity)).alias("p")).select("doc_id", "p.*")
+    pieces = docs.select(F.col("doc_id").cast("long"), F.explode(cut(F.col("text"), tokenizer, capacity)).alias("p")).select("doc_id", "p.*")
     return pack(pieces, capacity)
 
 

@@ -91,7 +91,7 @@ def anchored_runs(docs: DataFrame) -> DataFrame:
                     yield pa.record_batch(columns, ["doc_id", "place", "anchor", "content"])
                     held, size, first = [], 0, at + 1
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, place long, anchor long, content long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, place long, anchor long, content long")
 
 
 def eight_bytes(raw: np.ndarray) -> np.ndarray:
