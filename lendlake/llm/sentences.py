@@ -1,11 +1,17 @@
-"""Removing passages that repeat across the corpus, by runs of sentences.
-
-A text is cut into sentences, and every run of several consecutive sentences that
-reaches MIN_WORDS words is hashed: the shortest such run that starts at each sentence
-and the shortest that ends at it, so that a repeated passage of twice that length is
-covered to both ends wherever its sentence borders fall. Runs are joined by hash over
-the whole corpus. The first place of each run, by doc_id and position, is kept; every
-sentence that lies in any other place of a repeated run is removed.
+"""Removing passages that repeat across the corpus, by runs of words.
+
+Every run of MIN_WORDS words that starts at a border is hashed. Borders are the starts
+of sentences and lines, and places that the neighbouring words decide: of any REACH
+neighbouring gaps between words, the one whose two words have the smallest hash. Texts
+that share a stretch of words so share its borders, even where it begins and ends in
+mid-sentence at other offsets, and any MIN_WORDS + REACH shared words hold a whole run.
+Runs that end with a sentence are hashed too, so that repeated whole sentences go to
+their last word; a stretch that begins or ends within a sentence may leave up to
+REACH + FEW words there.
+
+Runs are joined by hash over the whole corpus. The first place of each run, by doc_id
+and position, is kept; every word that lies in any other place of a repeated run is
+removed.
 """
 
 from __future__ import annotations
@@ -19,64 +25,55 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.anchors import PLACE_BITS, scattered
 from lendlake.llm.tables import table, unused
 from lendlake.session import stored_copy
 
-# White space after a full stop, question or exclamation mark, and any line break.
-BREAK = re.compile(r"((?<=[.!?])\s+|\s*\n\s*)")
 WORD = re.compile(r"\S+\s*")
 MIN_WORDS = 25
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-# A run's place: its first sentence, its number of sentences, and some bits of its
-# text's hash, which tell rows apart that share a doc_id.
-COUNT_BITS, TEXT_BITS = 6, 20
-
-
-def cut_sentences(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The sentences of a text with the white space after them, their numbers of
-    words and their hashes, which ignore how words are spaced. A sentence of more
-    than MIN_WORDS words is cut into parts of that many, so that even one long
-    sentence makes a run."""
-    split = BREAK.split(text)
-    parts, counts, hashes = [], [], []
-    for sentence, space in zip(split[::2], [*split[1::2], ""]):
-        words = sentence.split()
-        if len(words) > MIN_WORDS:
-            pieces = WORD.findall(sentence)
-            lead = len(sentence) - sum(map(len, pieces))
-            pieces[0] = sentence[:lead] + pieces[0]
-            for at in range(0, len(words), MIN_WORDS):
-                parts.append("".join(pieces[at : at + MIN_WORDS]))
-                counts.append(len(words[at : at + MIN_WORDS]))
-                hashes.append(xxhash.xxh64_intdigest(" ".join(words[at : at + MIN_WORDS])))
-            parts[-1] += space
-        elif words or not parts:
-            parts.append(sentence + space)
-            counts.append(len(words))
-            hashes.append(xxhash.xxh64_intdigest(" ".join(words)))
-        else:
-            parts[-1] += sentence + space
-    return parts, np.array(counts, np.int64), np.array(hashes, np.uint64)
-
-
-def runs(counts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, number of sentences and hash of every run of a text."""
-    n = len(counts)
-    total = np.append(0, np.cumsum(counts))
-    every = np.arange(n)
-    # Forwards: the first end with enough words; backwards: the last start with enough.
-    end = np.maximum(np.searchsorted(total, total[:-1] + MIN_WORDS), every + 2)
-    start = np.minimum(np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1, every - 1)
-    first = np.append(every[end <= n], start[start >= 0])
-    last = np.append(end[end <= n], every[start >= 0] + 1)
-    keys = np.unique(first * (n + 1) + last)
-    first, last = np.divmod(keys, n + 1)
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.append(np.uint64(1), np.full(n, BASE)))
-        inverse = np.cumprod(np.append(np.uint64(1), np.full(n, INVERSE)))
-        sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))
-        return first, last - first, (sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64)
+REACH = 8
+# Sentences that agree with a repeated passage in so many words at most stay whole.
+FEW = 3
+POWERS = np.cumprod(np.full(MIN_WORDS, 0x9E3779B97F4A7C15, np.uint64))
+# A run's place: its first word and some bits of its text's hash, which tell rows apart
+# that share a doc_id.
+TEXT_BITS = 20
+
+
+def sentence_borders(text: str) -> tuple[list[str], np.ndarray]:
+    """The words of a text, and the places among them where a sentence or line starts
+    or the text ends."""
+    words, lines = [], [0]
+    for line in text.split("\n"):
+        words += line.split()
+        lines.append(len(words))
+    stops = [at for at, word in enumerate(words, 1) if word[-1] in ".!?"]
+    return words, np.unique(np.array(lines + stops, np.int64))
+
+
+def word_borders(hashes: np.ndarray) -> np.ndarray:
+    """The place with the smallest hash of its two words in any REACH neighbouring gaps
+    between words."""
+    pairs = scattered(hashes[:-1] * POWERS[0] + hashes[1:])
+    if len(pairs) < REACH:
+        return np.zeros(0, np.int64)
+    order = (pairs >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(1, len(hashes), dtype=np.uint64)
+    least = order[: len(order) - REACH + 1]
+    for ahead in range(1, REACH):
+        least = np.minimum(least, order[ahead : len(least) + ahead])
+    place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    return place[np.append(True, place[1:] != place[:-1])]
+
+
+def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of a text; how words are spaced is ignored."""
+    words, sentences = sentence_borders(text)
+    if len(words) < MIN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    first = np.unique(np.concatenate([sentences, word_borders(hashes), sentences - MIN_WORDS]))
+    first = first[(first >= 0) & (first <= len(words) - MIN_WORDS)]
+    return first, scattered((hashes[first[:, None] + np.arange(MIN_WORDS)] * POWERS).sum(axis=1))
 
 
 def text_mark(text: str) -> int:
@@ -91,11 +88,10 @@ def hashed_runs(docs: DataFrame) -> DataFrame:
             ids, places, keys = [], [], []
             for doc_id, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
                 text = text.as_py()
-                _, counts, hashes = cut_sentences(text)
-                if len(counts) > 1:
-                    first, length, key = runs(counts, hashes)
+                first, key = runs(text)
+                if len(key):
                     ids.append(np.full(len(key), doc_id))
-                    places.append((first << COUNT_BITS | length) << TEXT_BITS | text_mark(text))
+                    places.append(first << TEXT_BITS | text_mark(text))
                     keys.append(key)
             if keys:
                 columns = [np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(places)]
@@ -106,7 +102,7 @@ def hashed_runs(docs: DataFrame) -> DataFrame:
 
 
 def without_places(text: Column, places: Column) -> Column:
-    """The text without the sentences of the runs at `places` (array<long> or NULL)."""
+    """The text without the words of the runs at `places` (array<long> or NULL)."""
 
     @F.arrow_udf("string")
     def kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -122,10 +118,18 @@ def remove(text: str | None, places: np.ndarray | None) -> str | None:
     places = places[places & ((1 << TEXT_BITS) - 1) == text_mark(text)] >> TEXT_BITS
     if not len(places):
         return text
-    parts, _, _ = cut_sentences(text)
-    first, length = places >> COUNT_BITS, places & ((1 << COUNT_BITS) - 1)
-    covered = np.cumsum(np.bincount(first, minlength=len(parts) + 1) - np.bincount(first + length, minlength=len(parts) + 1))
-    return "".join(part for part, gone in zip(parts, covered) if not gone)
+    words, sentences = sentence_borders(text)
+    change = np.bincount(places, minlength=len(words) + 1) - np.bincount(places + MIN_WORDS, minlength=len(words) + 1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    pieces = WORD.findall(text)
+    pieces[0] = text[: len(text) - sum(map(len, pieces))] + pieces[0]
+    kept, at = [], 0
+    for start, end in edges.reshape(-1, 2):
+        next_start = sentences[np.searchsorted(sentences, start)]
+        last_start = sentences[np.searchsorted(sentences, end, "right") - 1]
+        kept += pieces[at : next_start if next_start - start <= FEW else start]
+        at = last_start if end - last_start <= FEW else end
+    return "".join(kept + pieces[at:])
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -104,6 +104,27 @@ def test_shared_passages_stay_once(spark):
     assert all(texts[i] == before[i] for i in alone)
 
 
+def test_passages_shared_in_mid_sentence_stay_once(spark):
+    """Word sequences without full stops, made up for the test."""
+    rng = random.Random(12)
+    words = lambda n: [f"{rng.choice('bdfgklmnprst')}{rng.randrange(100_000)}" for _ in range(n)]
+    rows, shared = [], {}
+    for length in range(51, 81):
+        passage_words = words(length)
+        for offset in (3, 11, 24, 38):
+            shared[len(rows)] = passage_words
+            rows.append((len(rows), " ".join(words(offset) + passage_words + words(30 - offset % 7)), "en", "s", 0, None))
+    texts = {r.doc_id: r.text for r in sentences.without_repeated_passages(frame(spark, rows)).collect()}
+    for doc_id, text, *_ in rows:
+        own = set(text.split()) - set(shared[doc_id])
+        left = texts[doc_id].split()
+        assert own <= set(left)
+        if doc_id % 4 == 0:
+            assert texts[doc_id] == text
+        else:
+            assert len(left) - len(own) <= 2 * sentences.REACH
+
+
 def test_vectors_link_as_by_brute_force(spark):
     """Random vectors with close neighbours, copies and odd rows, made up for the test."""
     rng = np.random.default_rng(5)
