@@ -1,10 +1,11 @@
 """Training shards that all carry the corpus mixture.
 
 Rows of every source are put into a seeded random order and given their fractional
-rank in it, (rank - 1/2) / rows of the source. Sorting all rows by that fraction
-interleaves the sources in proportion, so every contiguous cut of the order holds
-each source at its share of the corpus. The order is cut into shards whose row
-counts differ by at most one.
+rank in it, (rank - offset) / rows of the source, with an offset between 0 and 1 drawn
+for each source. Sorting all rows by that fraction interleaves the sources in
+proportion, so every contiguous cut of the order holds each source at its share of the
+corpus. The offsets spread sources of one or a few rows evenly over the order. The
+order is cut into shards whose row counts differ by at most one.
 
 Both ranks are computed without ever sorting a source, or the corpus, in one task:
 rows fall into buckets of the ordering key, are numbered within their bucket, and
@@ -61,7 +62,9 @@ def interleaved_shards(
         )
     )
     in_bucket = Window.partitionBy("source", "bucket").orderBy("shuffled", "id", "text_crc32", "size")
-    fraction = (F.col("before") + F.col("in_bucket") - 0.5) / F.col("source_rows")
+    # Between 0 and 1, from 32 bits of the hash.
+    offset = (F.xxhash64(F.lit(seed), "source").bitwiseAND(0xFFFFFFFF) + 1) / F.lit(float(1 << 32))
+    fraction = (F.col("before") + F.col("in_bucket") - offset) / F.col("source_rows")
     ranked = stored_copy(
         rows.withColumn("in_bucket", F.row_number().over(in_bucket))
         .join(offsets, F.col("source").eqNullSafe(F.col("o_source")) & (F.col("bucket") == F.col("o_bucket")))

@@ -48,6 +48,15 @@ def test_shards_are_even_and_mixed(spark):
         assert all(abs(mixture[shard, source] - n / 7) <= 2 for shard in slots)
 
 
+def test_sources_of_one_row_spread_over_shards(spark):
+    rows = [(i, str(i), "en", f"site{i}" if i % 3 == 0 else f"s{i % 2}", 0, None) for i in range(6_000)]
+    found = sharding.interleaved_shards(frame(spark, rows), 8).collect()
+    single = Counter(r.shard for r in found if r.source.startswith("site"))
+    large = Counter((r.shard, r.source) for r in found if not r.source.startswith("site"))
+    assert all(abs(single[shard] - 250) < 75 for shard in range(8))
+    assert all(abs(large[shard, source] - 250) < 75 for shard in range(8) for source in ("s0", "s1"))
+
+
 def test_byte_bpe_equals_the_library(spark):
     tokenizer, own = Tokenizer.from_file(BYTE_BPE), bpe.ByteBpe(BYTE_BPE)
     texts = [*ODD_TEXTS, *random_texts(), *(r[1] for r in documents())]
