@@ -5,7 +5,8 @@ numbers are decoded to the nearest point of the E8 lattice, the densest packing
 eight dimensions. Vectors at a small angle mostly share the point; for those that do
 not, the second nearest point of each eight is probed too. Several tables with their
 own projections make a miss unlikely. Vectors that meet in a cell are compared by
-their cosine in double precision.
+their cosine in double precision. Large cells are cut into blocks, and every two blocks
+meet in a step of their own, so no task holds a whole large cell.
 
 Equal vectors are merged before all this. Within a cell only links that join something
 new are kept, so a group of thousands of close vectors gives as many links as members.
@@ -32,6 +33,8 @@ LATTICE = 8
 LATTICES, TABLES, CELL = 2, 6, 0.3
 # Vectors of a group that are compared with as many others in one step.
 BLOCK = 1_024
+# Vectors of a cell that are compared in one step; cells with more are cut into blocks.
+LARGE_CELL = 8_192
 
 
 def nearest_e8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +132,24 @@ def spanning_links(unit: np.ndarray, ids: np.ndarray, least: float) -> Iterator[
                 left = left[~near]
 
 
+def bounded_cells(dealt: DataFrame) -> DataFrame:
+    """`dealt` (cell, id, raw) with cells of more than LARGE_CELL rows replaced by one
+    cell for every two blocks of about half that size, so that all their rows still meet."""
+    blocks = F.ceil(F.col("n") / (LARGE_CELL / 2)).cast("long").alias("blocks")
+    # At most one row for every LARGE_CELL dealt ones, which bounds the broadcast.
+    large = stored_copy(
+        dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE_CELL).select("cell", blocks), "large-cells"
+    )
+    both = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
+    return (
+        dealt.join(F.broadcast(large), "cell", "left")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+        .where("blocks IS NULL OR block <> other")
+        .select(F.when(F.col("blocks").isNull(), F.col("cell")).otherwise(both).alias("cell"), "id", "raw")
+    )
+
+
 def vector_links(classes: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between `classes` (id, label, raw) that meet in a cell."""
 
@@ -153,7 +174,8 @@ def vector_links(classes: DataFrame, least: float) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     dealt = classes.select("id", "label", "raw").mapInArrow(deal, "cell long, id long, raw binary")
-    dealt = dealt.repartition(shuffle_partitions(classes.sparkSession), "cell").sortWithinPartitions("cell")
+    # Sorted by id too, so that vectors that meet in several cells mostly give the same links.
+    dealt = bounded_cells(dealt).repartition(shuffle_partitions(classes.sparkSession), "cell").sortWithinPartitions("cell", "id")
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 

@@ -125,8 +125,21 @@ def test_passages_shared_in_mid_sentence_stay_once(spark):
             assert len(left) - len(own) <= 2 * sentences.REACH
 
 
-def test_vectors_link_as_by_brute_force(spark):
+def test_large_cells_are_compared_in_bounded_steps(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LARGE_CELL", 40)
+    rows = [(1, i, b"") for i in range(400)] + [(2, i, b"") for i in range(30)]
+    steps = {}
+    for r in vectors.bounded_cells(spark.createDataFrame(rows, "cell long, id long, raw binary")).collect():
+        steps.setdefault(r.cell, set()).add(r.id)
+    assert steps.pop(2) == set(range(30))
+    assert max(map(len, steps.values())) < 80
+    assert {pair for ids in steps.values() for pair in combinations(sorted(ids), 2)} == set(combinations(range(400), 2))
+
+
+@pytest.mark.parametrize("large_cell", [8_192, 16])
+def test_vectors_link_as_by_brute_force(spark, monkeypatch, large_cell):
     """Random vectors with close neighbours, copies and odd rows, made up for the test."""
+    monkeypatch.setattr(vectors, "LARGE_CELL", large_cell)
     rng = np.random.default_rng(5)
     base = rng.normal(size=(80, 24))
     near = base[:40] + rng.normal(size=(40, 24)) * 0.1
