@@ -8,15 +8,16 @@ per applicant and outcome, and scores the mart.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.schemas import CONTRACT, CREDIT, GENDER, INCOME, KEY, RANK
-from lendlake.operators.ranking import rank_desc_within
+from lendlake.operators.ranking import numbered
+from lendlake.session import work_folder
 
 NUMBERS, CATEGORIES = (CREDIT, INCOME, RANK), (CONTRACT, GENDER)
 TAKEN_UP, NOT_TAKEN_UP = ("Approved",), ("Canceled", "Unused offer")
@@ -57,11 +58,12 @@ def first_credit_propensity(applicants: DataFrame, prospects: DataFrame, previou
             VectorAssembler(inputCols=[*filled, *(f"{c}_set" for c in coded)], outputCol="features"),
             LogisticRegression(weightCol="weight", regParam=0.001),
         ]
-        scored = Pipeline(stages=stages).fit(training).transform(prepared(prospects))
+        # A fitted model holds its session, which can't be sent to tasks; a loaded one doesn't.
+        path = work_folder(applicants.sparkSession, "propensity-model")
+        Pipeline(stages=stages).fit(training).write().save(path)
+        scored = PipelineModel.load(path).transform(prepared(prospects))
         scored = scored.select(KEY, vector_to_array("probability")[1].alias("propensity"))
     else:
         share = 1.0 if seen.yes else 0.0 if seen.no else 0.5
         scored = prospects.select(KEY, F.lit(share).alias("propensity"))
-    ranked = rank_desc_within(scored.withColumn("all", F.lit(0)), "all", "propensity", "rank")
-    among_equals = F.row_number().over(Window.partitionBy("propensity").orderBy(KEY))
-    return ranked.select(KEY, "propensity", (F.col("rank") + among_equals - 1).cast("int").alias("position"))
+    return numbered(scored, "position", F.col("propensity").desc(), F.col(KEY)).select(KEY, "propensity", "position")

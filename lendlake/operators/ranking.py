@@ -94,22 +94,50 @@ def _with_higher(binned: DataFrame, totals: DataFrame, group: str) -> DataFrame:
     return binned.join(t, binned[group].eqNullSafe(t["_g"]) & (binned["_b"] == t["_tb"])).drop("_g", "_tb")
 
 
+def value_ranks(counts: DataFrame, group: str, value: str, n: str, out: str, bounds: DataFrame | None = None) -> DataFrame:
+    """(group, value, out) of `counts`, which holds each value of a group once, with the
+    number `n` of its rows: 1 plus the rows of the group with a strictly larger value.
+    `bounds` cuts the values into buckets, by default into about equally many each."""
+    if bounds is None:
+        bounds = _boundaries(counts, group, value, *_exact_buckets(counts))
+    binned = _with_bucket(counts, group, value, bounds)
+    larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    binned = binned.withColumn("_above_in", F.coalesce(F.sum(n).over(larger_in_bucket), F.lit(0)))
+    above = F.col("_above_b") + F.col("_above_in")
+    return _with_higher(binned, _bucket_totals(binned, group, F.col(n)), group).select(group, value, (F.lit(1) + above).alias(out))
+
+
+def _exact_buckets(df: DataFrame) -> tuple[int, int]:
+    """Buckets per group of an exact rank, and the accuracy of their sketch."""
+    buckets = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return buckets, 4 * buckets
+
+
 def rank_desc_within(df: DataFrame, group: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Adds `out`: 1 plus the number of rows of the same `group` (NULL one group)
     with a strictly larger `value`, so ties share a rank and leave gaps."""
-    buckets = buckets or BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, accuracy = (buckets, 4 * buckets) if buckets else _exact_buckets(df)
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    binned = _with_bucket(counts, group, value, _boundaries(df, group, value, buckets, 4 * buckets))
-    larger_in_bucket = Window.partitionBy(group, "_b").orderBy(F.col(value).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    binned = binned.withColumn("_above_in", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-    ranked = _with_higher(binned, _bucket_totals(binned, group, F.col("_n")), group).select(
-        F.col(group).alias("_rg"), F.col(value).alias("_rv"), (F.lit(1) + F.col("_above_b") + F.col("_above_in")).cast("int").alias(out)
-    )
+    ranks = value_ranks(counts, group, value, "_n", out, _boundaries(df, group, value, buckets, accuracy))
+    ranked = ranks.select(F.col(group).alias("_rg"), F.col(value).alias("_rv"), F.col(out).cast("int").alias(out))
     return df.join(ranked, df[group].eqNullSafe(ranked["_rg"]) & df[value].eqNullSafe(ranked["_rv"])).drop("_rg", "_rv")
 
 
+def numbered(df: DataFrame, out: str, *order: Column) -> DataFrame:
+    """Adds `out`: 1, 2, 3 ... over all rows in the given order, which should tell any two
+    rows apart. Rows are dealt into ranges of the order, one per task, and stored so that
+    the ranges stay; each is numbered on its own, after the rows of the ranges before it."""
+    ranges = stored_copy(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "numbered-ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = ranges.withColumn(out, within).join(offsets, "_range")
+    return placed.withColumn(out, (F.col("_before") + F.col(out)).cast("int")).drop("_range", "_before")
+
+
 def approx_rank_desc_within(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
     """Adds `out`, an approximation of `rank_desc_within` that is at least 1,
     equal for equal values, never larger for a larger value, and off by at most

@@ -86,6 +86,20 @@ def credit_by_region_report(dm_bi: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_cube(valid: DataFrame) -> DataFrame:
+    """Applicants, exposure, defaults and the pooled default rate for every combination of
+    region, contract type and gender, with all subtotals up to the grand total. The flags
+    `all_*` tell a column that is summed over from a NULL in the data. Applicants are
+    counted once at the finest level; the subtotals come from those few rows."""
+    levels = {REGION: "all_regions", CONTRACT: "all_contracts", GENDER: "all_genders"}
+    finest = valid.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), F.sum(CREDIT).alias("credit"), F.sum(TARGET).alias("defaults"))
+    cube = finest.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in levels.items()],
+        F.sum("n").alias("nb_clients"), F.sum("credit").alias("total_credit"), F.sum("defaults").cast("bigint").alias("nb_defauts"),
+    )
+    return cube.withColumn("taux_defaut", F.col("nb_defauts") / F.col("nb_clients"))
+
+
 def sort_by_exposure(report: DataFrame) -> DataFrame:
     """The per-contract report with `position`: 1 for the largest total credit
     (NaN above every number), ties broken by contract type, NULL last."""
@@ -184,3 +198,9 @@ FORMAT_KPIS_SQL = (
     f"{_WHOLE.format('avg_credit')} || ' €' AS avg_credit, {_WHOLE.format('avg_income')} || ' €' AS avg_income "
     f"FROM ({PORTFOLIO_KPIS_SQL})"
 )
+# `valid` is `quality.VALID_CTE_SQL`.
+PORTFOLIO_CUBE_CTE_SQL = (
+    f"SELECT {REGION}, {CONTRACT}, {GENDER}, grouping({REGION}) = 1 AS all_regions, grouping({CONTRACT}) = 1 AS all_contracts, "
+    f"grouping({GENDER}) = 1 AS all_genders, count(*) AS nb_clients, sum({CREDIT}) AS total_credit, "
+    f"CAST(sum({TARGET}) AS BIGINT) AS nb_defauts, avg({TARGET}) AS taux_defaut FROM valid GROUP BY CUBE ({REGION}, {CONTRACT}, {GENDER})"
+)

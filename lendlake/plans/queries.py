@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import schemas as S
-from lendlake.operators import audit, features, history, marts, paging, propensity, quality, ranking, repayment, reports, scorecard, scoring
+from lendlake.operators import (
+    audit, bins, components, features, history, lateness, marts, paging, payers, profile, propensity, quality, ranking, repayment, reports,
+    scorecard, scoring, timeline,
+)
 from lendlake.plans import silver as silver_plan
 from lendlake.plans import validation as validation_plan
 from lendlake.session import stored_copy, work_folder
@@ -250,11 +253,15 @@ def credit_by_region_report(spark, root):
     return reports.credit_by_region_report(dm_bi(spark, root))
 
 
+def portfolio_cube(spark, root):
+    return reports.portfolio_cube(_valid(spark, root))
+
+
 def sort_by_exposure(spark, root):
     return reports.sort_by_exposure(credit_by_contract(spark, root))
 
 
-# Repayment and scorecards
+# Repayment
 def late_payment_rate_by_target(spark, root):
     return repayment.late_payment_rate_by_target(_valid(spark, root), _table(spark, root, S.INSTALLMENTS))
 
@@ -267,10 +274,51 @@ def bureau_status_transitions(spark, root):
     return repayment.bureau_status_transitions(_table(spark, root, S.BUREAU_BALANCE))
 
 
+def longest_late_run(spark, root):
+    return lateness.longest_late_run(_table(spark, root, S.INSTALLMENTS))
+
+
+def first_late_survival(spark, root):
+    return lateness.first_late_survival(_valid(spark, root), _table(spark, root, S.INSTALLMENTS))
+
+
+def distinct_payers(spark, root):
+    """Answered from the stored daily summaries alone."""
+    return payers.distinct_payers(stored_copy(payers.daily_payers(_table(spark, root, S.INSTALLMENTS)), "daily-payers"))
+
+
+# External credits along time
+def latest_credit_before_decision(spark, root):
+    return timeline.latest_credit_before_decision(_table(spark, root, S.PREVIOUS), _table(spark, root, S.BUREAU))
+
+
+def open_credits_at_decision(spark, root):
+    return timeline.open_credits_at_decision(_table(spark, root, S.PREVIOUS), _table(spark, root, S.BUREAU))
+
+
+def peak_open_credits(spark, root):
+    return timeline.peak_open_credits(_table(spark, root, S.BUREAU))
+
+
+# Scorecards and models
 def weight_of_evidence(spark, root):
     return scorecard.weight_of_evidence(_valid(spark, root))
 
 
+def connected_applicants(spark, root):
+    return components.connected_applicants(_valid(spark, root), _tables(spark, root))
+
+
+def monotone_score_bins(spark, root):
+    return bins.monotone_score_bins(_valid(spark, root))
+
+
+def credit_scorecard(spark, root):
+    """The applicants are stored once: weights, bins and scores all read them."""
+    valid = stored_copy(_valid(spark, root), "scorecard-applicants")
+    return bins.credit_scorecard(valid, scorecard.weight_of_evidence(valid), bins.monotone_score_bins(valid))
+
+
 def first_credit_propensity(spark, root):
     """Prospects by their likelihood to take up a first credit. The applicants with
     their ranks are stored once, for training and scoring."""
@@ -305,6 +353,10 @@ def preview(spark, root):
 
 
 # Audits
+def source_profile(spark, root):
+    return profile.source_profile(_tables(spark, root))
+
+
 def row_count_audit(spark, root):
     """Rows per stage; silver is stored once in the shared folder, so the
     stages built on it do not each rebuild it."""
@@ -410,12 +462,21 @@ RISK_INDICATORS_LONG_SQL = f"WITH {_MARTS} {reports.RISK_INDICATORS_LONG_SQL}"
 CREDIT_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.CREDIT_BY_CONTRACT_SQL}"
 DEFAULT_RATE_BY_CONTRACT_SQL = f"WITH {_MARTS} {reports.DEFAULT_RATE_BY_CONTRACT_SQL}"
 CREDIT_BY_REGION_REPORT_SQL = f"WITH {_MARTS} {reports.CREDIT_BY_REGION_REPORT_SQL}"
+PORTFOLIO_CUBE_SQL = f"WITH {_VALID} {reports.PORTFOLIO_CUBE_CTE_SQL}"
 SORT_BY_EXPOSURE_SQL = f"WITH {_MARTS} {reports.SORT_BY_EXPOSURE_SQL}"
 
 LATE_PAYMENT_RATE_BY_TARGET_SQL = f"WITH {_VALID} {repayment.LATE_PAYMENT_RATE_BY_TARGET_CTE_SQL}"
 LOAN_ARREARS_SQL = repayment.LOAN_ARREARS_SQL
 BUREAU_STATUS_TRANSITIONS_SQL = repayment.BUREAU_STATUS_TRANSITIONS_SQL
+LONGEST_LATE_RUN_SQL = lateness.LONGEST_LATE_RUN_SQL
+FIRST_LATE_SURVIVAL_SQL = f"WITH {_VALID}, {lateness.FIRST_LATE_SURVIVAL_CTE_SQL}"
+LATEST_CREDIT_BEFORE_DECISION_SQL = timeline.LATEST_CREDIT_BEFORE_DECISION_SQL
+OPEN_CREDITS_AT_DECISION_SQL = timeline.OPEN_CREDITS_AT_DECISION_SQL
+PEAK_OPEN_CREDITS_SQL = timeline.PEAK_OPEN_CREDITS_SQL
 WEIGHT_OF_EVIDENCE_SQL = f"WITH {_VALID}, {scorecard.WEIGHT_OF_EVIDENCE_CTE_SQL}"
+MONOTONE_SCORE_BINS_SQL = f"WITH {_VALID}, {bins.MONOTONE_SCORE_BINS_CTE_SQL}"
+CREDIT_SCORECARD_SQL = f"WITH {_VALID}, {bins.CREDIT_SCORECARD_CTE_SQL}"
+CONNECTED_APPLICANTS_SQL = f"WITH RECURSIVE {_VALID}, {components.CONNECTED_APPLICANTS_CTE_SQL}"
 DEFAULT_TRAINING_TABLE_SQL = f"WITH {_VALID} {scorecard.DEFAULT_TRAINING_TABLE_CTE_SQL}"
 
 MARKETING_PAGE_SQL = f"WITH {_MARTS} {paging.page_sql('dm_marketing', paging.MARKETING_ORDER)}"
@@ -426,6 +487,11 @@ PREVIEW_SQL = (
     + ", ".join(f"{c} ASC NULLS LAST" for c in S.APPLICATION_COLUMNS)
     + " LIMIT 5"
 )
+SOURCE_PROFILE_SQL = " UNION ALL ".join(
+    profile.profile_sql(t, {c: S.declared_type(c).simpleString() if S.declared_type(c) else "string" for c in columns})
+    for t, columns in {**{t: (S.KEY, *c) for t, c in _APP_RIGHT.items()}, S.APPLICATIONS: S.APPLICATION_COLUMNS,
+                       S.BUREAU_BALANCE: (S.BUREAU_KEY, "MONTHS_BALANCE", "STATUS")}.items()
+)
 _AUDIT_STAGES = (*[(t, t) for t in S.SOURCE_TABLES], ("validated_applications", "valid"), (S.SILVER, "silver"),
                  (S.DM_MARKETING, S.DM_MARKETING), (S.DM_RISQUE, S.DM_RISQUE), (S.DM_BI, S.DM_BI))
 ROW_COUNT_AUDIT_SQL = f"WITH {_MARTS} " + " UNION ALL ".join(

@@ -1,99 +1,32 @@
 """Per-applicant payment features kept current while instalment rows arrive.
 
-The running aggregate lives in Structured Streaming's state store (one state row
-per applicant, checkpointed with the source offsets). Each micro-batch emits
-the applicants it changed, in update mode, and writes them to its own
-`batch=<id>` folder with overwrite: a batch replayed after a failure rewrites
-the same folder, so no row is counted twice and none is lost. The current table
-is, per applicant, the row of the latest batch that changed it.
-
-Compaction keeps reads bounded while the stream runs for months: it writes the
-current table as a snapshot tagged with the last batch it covers, and readers
-combine the newest snapshot with the batches after it only.
+The running aggregate lives in Structured Streaming's state store (one state row per
+applicant, checkpointed with the source offsets), and `streaming.updates` keeps the table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.schemas import KEY
 from lendlake.operators.features import payment_features
-
-FEATURES = ("avg_payment", "nb_paiements")
-
-
-def _updates_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/updates"
-
-
-def _snapshots_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, table_root: str) -> int | None:
-    try:
-        row = spark.read.parquet(_snapshots_path(table_root)).agg(F.max("upto")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+from lendlake.streaming.updates import compact, latest_rows, start_updates
 
 
 def start_payment_features(
-    payments: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    payments: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start maintaining payment features from a streaming frame of instalment
-    rows. With `available_now` the query processes what has arrived and stops;
-    otherwise it runs every `processing_time`."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{_updates_path(table_root)}/batch={batch_id}")
-
-    writer = (
-        payment_features(payments)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def _latest_rows(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
-    """Per key, the row of the latest batch (up to `upto` when given), starting
-    from the newest snapshot."""
-    updates = spark.read.parquet(_updates_path(table_root))
-    if upto is not None:
-        updates = updates.where(F.col("batch") <= upto)
-    base = _latest_snapshot(spark, table_root)
-    if base is not None:
-        snapshot = spark.read.parquet(_snapshots_path(table_root)).where(F.col("upto") == base)
-        updates = updates.where(F.col("batch") > base).unionByName(
-            snapshot.withColumnRenamed("upto", "batch").select(*updates.columns)
-        )
-    latest = F.max_by(F.struct(*FEATURES), F.col("batch")).alias("_latest")
-    return updates.groupBy(KEY).agg(latest).select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in FEATURES])
+    """Start maintaining payment features from a streaming frame of instalment rows, once
+    or continuously (see `start_updates`)."""
+    return start_updates(payment_features(payments), table_root, checkpoint, available_now, processing_time)
 
 
 def current_payment_features(spark: SparkSession, table_root: str) -> DataFrame:
-    """The features as of the last completed batch: per applicant (NULL one
-    group), the values written by the latest batch that changed it."""
-    return _latest_rows(spark, table_root)
+    """The features as of the last completed batch, per applicant (NULL one group)."""
+    return latest_rows(spark, table_root, [KEY])
 
 
 def compact_payment_features(spark: SparkSession, table_root: str) -> int | None:
-    """Write the current table as a snapshot covering every batch so far and
-    return that batch number (None before the first batch). Run it between
-    triggers; later batches stay readable after the snapshot."""
-    row = spark.read.parquet(_updates_path(table_root)).agg(F.max("batch")).first()
-    upto = None if row is None else row[0]
-    if upto is None:
-        return None
-    _latest_rows(spark, table_root, upto).write.mode("overwrite").parquet(f"{_snapshots_path(table_root)}/upto={upto}")
-    return upto
+    """See `streaming.updates.compact`."""
+    return compact(spark, table_root, [KEY])
