@@ -11,8 +11,13 @@ buckets by their anchor. Buckets with a single place hold nothing that repeats,
 runs of suffixes that are equal as a whole are copies of each other; neither needs
 sorting. The rest, mostly where a copied passage begins or ends, is sorted within each
 bucket: suffixes smaller than their successor directly, all others by scanning the
-sorted ones bucket by bucket and placing each one's predecessor. A bucket with very
-many different runs is cut further, into one bucket for each string.
+sorted ones bucket by bucket and placing each one's predecessor.
+
+A bucket with very many different runs is first cut into smaller ones. Equal strings lie at
+the same distance from their anchor, so runs are halved by distance, and halves that share
+the bytes common to all their strings stay together. Halves that are equal as a whole
+become one. So a group of near copies needs a few pieces for each difference, not one for
+each string.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.anchors import Block
+from lendlake.llm.anchors import KEY, Block
 from lendlake.llm.groups import whole_groups
 from lendlake.llm.tables import shuffle_partitions, table, unused
 from lendlake.session import stored_copy
@@ -40,8 +45,10 @@ BLOCK_BYTES = 1 << 20
 COUNT_BITS, TEXT_BITS = 8, 20
 # Runs that are sorted together, if no bucket has more.
 SORTED_ROWS = 2_048
-# Different runs that one bucket may hold before it is cut by string.
+# Different runs that are sorted in one bucket; more are cut into smaller buckets.
 LARGE_BUCKET = 512
+# The widest range of distances from an anchor when such a bucket is first cut.
+WIDEST = 128
 
 
 def text_mark(text: bytes) -> int:
@@ -191,8 +198,8 @@ def repeated_places(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, stops
 
 
 def bucket_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of each run of `wanted` (doc_id, runs), or, for a run of a large
-    bucket, a row without text for each of its strings, in a bucket of its own."""
+    """The text of each run of `wanted` (doc_id, runs), and for those of large buckets the
+    distance from the run's first start to its anchor, `reach`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener = zstandard.ZstdDecompressor()
@@ -202,24 +209,63 @@ def bucket_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 doc_id, raw = doc_id.as_py(), opener.decompress(raw.as_py())
                 places, anchors, copies, large = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
                 start, count, mark = unpack(places)
-                whole = Block([raw]) if large.any() else None
-                own = text_mark(raw)
-                for i in np.flatnonzero(mark == own):
-                    if large[i]:
-                        at = np.arange(start[i], start[i] + count[i])
-                        single = (at << COUNT_BITS | 1) << TEXT_BITS | own
-                        strings = whole.hashes(at, at + LENGTH).view(np.int64)
-                        rows += [(b, doc_id, p, int(copies[i]), None) for b, p in zip(strings.tolist(), single.tolist())]
-                    else:
-                        text = raw[start[i] : start[i] + count[i] - 1 + LENGTH]
-                        rows.append((int(anchors[i]), doc_id, int(places[i]), int(copies[i]), text))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "doc_id", "place", "copies", "raw"])
+                for i in np.flatnonzero(mark == text_mark(raw)):
+                    text = raw[start[i] : start[i] + count[i] - 1 + LENGTH]
+                    reach = anchor_place(text, anchors[i]) if large[i] else None
+                    rows.append((int(anchors[i]), doc_id, int(places[i]), int(copies[i]), text, reach))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "doc_id", "place", "copies", "raw", "reach"])
 
     texts = docs.select("doc_id", squeezed(F.col("text")).alias("raw"))
     joined = texts.join(wanted.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")))
-    return joined.select("doc_id", "raw", "runs").mapInArrow(cut, "bucket long, doc_id long, place long, copies long, raw binary")
+    return joined.select("doc_id", "raw", "runs").mapInArrow(cut, "bucket long, doc_id long, place long, copies long, raw binary, reach long")
+
+
+def anchor_place(text: bytes, anchor: np.int64) -> int:
+    """The first place of a run's text whose KEY bytes have the hash `anchor`."""
+    keys = Block([text]).hashes(slice(0, len(text) - KEY + 1), slice(KEY, len(text) + 1))
+    return int(np.argmax(keys.view(np.int64) == anchor))
+
+
+def halved(runs: DataFrame, width: int) -> DataFrame:
+    """Runs (bucket, doc_id, place, copies, raw, reach) cut where the distance to the anchor
+    is a multiple of `width`. The new bucket is that of the bytes which all strings at these
+    distances share, so strings in different buckets differ."""
+    bits = lambda c, low, n: F.shiftright(c, low).bitwiseAND(F.lit((1 << n) - 1))
+    place, reach = F.col("place"), F.col("reach")
+    last = reach - bits(place, TEXT_BITS, COUNT_BITS) + 1
+    parts = runs.withColumn("last", last).withColumn("part", F.explode(F.sequence(F.floor(F.col("last") / width), F.floor(reach / width))))
+    near = F.col("part") * width
+    far = near + width - 1
+    parts = parts.withColumn("to", F.least(far, reach)).withColumn("count", F.col("to") - F.greatest(near, F.col("last")) + 1)
+    shared = F.substring("raw", (reach - near + 1).cast("int"), F.lit(LENGTH - width + 1))
+    start = F.shiftright(place, TEXT_BITS + COUNT_BITS) + reach - F.col("to")
+    return parts.select(
+        F.xxhash64("bucket", "part", shared).alias("bucket"), "doc_id",
+        (F.shiftleft(F.shiftleft(start, COUNT_BITS) + F.col("count"), TEXT_BITS) + bits(place, 0, TEXT_BITS)).alias("place"), "copies",
+        F.substring("raw", (reach - F.col("to") + 1).cast("int"), (F.col("count") - 1 + LENGTH).cast("int")).alias("raw"), F.col("to").alias("reach"),
+    )
+
+
+def cut_buckets(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of large buckets (see `halved`) as runs of buckets that are small enough to be
+    sorted, and the places found to repeat on the way (doc_id, place)."""
+    small, repeated = runs.select("bucket", "doc_id", "place", "raw").limit(0), runs.select("doc_id", "place").limit(0)
+    width = WIDEST
+    while width and not runs.isEmpty():
+        halves = stored_copy(halved(runs, width), "halved-runs")
+        # Equal halves become one, which still stands for all its copies.
+        equal = ["bucket", "reach", "raw"]
+        merged = stored_copy(halves.groupBy(*equal).agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first")), "merged-runs")
+        copied = merged.where("copies > 1").select(*equal)
+        repeated = repeated.unionByName(halves.where("copies = 1").join(copied, equal, "left_semi").select("doc_id", "place"))
+        sizes = stored_copy(merged.groupBy("bucket").agg(F.count(F.lit(1)).alias("different")).where("different > 1"), "cut-buckets")
+        mixed = merged.join(sizes, "bucket").select("bucket", "first.doc_id", "first.place", "copies", "raw", "reach", "different")
+        small = small.unionByName(mixed.where(F.col("different") <= LARGE_BUCKET).select(*small.columns))
+        runs = mixed.where(F.col("different") > LARGE_BUCKET).drop("different")
+        width //= 2
+    return small, repeated
 
 
 def repeats_in_buckets(rows: DataFrame) -> DataFrame:
@@ -270,11 +316,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("first.place", "anchor", "copies", (F.col("different") > LARGE_BUCKET).alias("large"))).alias("runs"))
     )
     rows = stored_copy(bucket_rows(docs, wanted), "suffix-buckets")
-    sorted_ones = repeats_in_buckets(rows.where("raw IS NOT NULL"))
-    strings = rows.where("raw IS NULL")
-    twice = stored_copy(strings.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket"), "repeated-strings")
-    single = strings.join(twice, "bucket").select("doc_id", "place")
-    return copies.unionByName(sorted_ones).unionByName(single).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    small, repeated = cut_buckets(rows.where("reach IS NOT NULL").select(*rows.columns))
+    found = repeats_in_buckets(rows.where("reach IS NULL").select("bucket", "doc_id", "place", "raw").unionByName(small))
+    return copies.unionByName(found).unionByName(repeated).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
 def covered_bytes(raw: bytes, places: np.ndarray) -> np.ndarray:

@@ -14,10 +14,22 @@ from corpus import SCHEMA, documents, frame, groups, passage
 from lendlake.llm import graph, sentences, simhash, suffixes, vectors
 
 
-@pytest.mark.parametrize("large_bucket", [512, 1])
-def test_repeated_strings_are_cut_as_by_brute_force(spark, monkeypatch, large_bucket):
+def near_copies(n: int = 120) -> list[tuple]:
+    """Rows of SCHEMA with one text in many versions that differ in one or two places."""
+    rng = random.Random(8)
+    text = passage(rng, 12)
+    versions = []
+    for _ in range(n):
+        version = text
+        for at in rng.sample(range(len(text)), rng.choice([1, 2])):
+            version = version[:at] + rng.choice("%&/()=") + version[at + rng.choice([0, 1]) :]
+        versions.append(version)
+    return [(i, v, "en", "s", len(v), None) for i, v in enumerate([*versions, versions[0], passage(rng)])]
+
+
+@pytest.mark.parametrize("rows,large_bucket", [(documents(), 512), (documents(), 1), (near_copies(), 1), (near_copies(), 20)])
+def test_repeated_strings_are_cut_as_by_brute_force(spark, monkeypatch, rows, large_bucket):
     monkeypatch.setattr(suffixes, "LARGE_BUCKET", large_bucket)
-    rows = documents()
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     want = Counter()
@@ -28,7 +40,7 @@ def test_repeated_strings_are_cut_as_by_brute_force(spark, monkeypatch, large_bu
                 gone[i : i + 200] = True
         spans = sum(1 for i in range(len(t)) if gone[i] and (i == 0 or not gone[i - 1]))
         want[row[0], len(t), spans, bytes(b for b, g in zip(t, gone) if not g)] += 1
-    got = suffixes.without_repeated_strings(frame(spark)).collect()
+    got = suffixes.without_repeated_strings(frame(spark, rows)).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in got) == want
 
 
