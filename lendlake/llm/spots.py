@@ -44,6 +44,11 @@ def chain_hashes(text: str, common: frozenset[str] = COMMON_WORDS, chain: int =
     return np.unique(np.array([xxhash.xxh32_intdigest(c.encode()) for c in chains], "<u4"))
 
 
+def text_fingerprint(text: str | None, common: frozenset[str] = COMMON_WORDS, chain: int = CHAIN) -> str:
+    """The fingerprint of one text, for use within a task (see `fingerprint`)."""
+    return base64.b64encode(chain_hashes(text or "", common, chain).tobytes()).decode()
+
+
 def fingerprint(text: Column, common: frozenset[str] = COMMON_WORDS, chain: int = CHAIN) -> Column:
     """The fingerprint of a text column, as text (base64). Equal texts have equal ones;
     NULL counts as empty."""
@@ -51,7 +56,7 @@ def fingerprint(text: Column, common: frozenset[str] = COMMON_WORDS, chain: int
     @F.arrow_udf("string")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([base64.b64encode(chain_hashes(t.as_py() or "", common, chain).tobytes()).decode() for t in batch], pa.string())
+            yield pa.array([text_fingerprint(t.as_py(), common, chain) for t in batch], pa.string())
 
     return of(text)
 
