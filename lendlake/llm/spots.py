@@ -32,14 +32,17 @@ WORD = re.compile(r"\w+")
 
 def chain_hashes(text: str, common: frozenset[str] = COMMON_WORDS, chain: int = CHAIN) -> np.ndarray:
     """The sorted 32-bit hashes of the text's different chains: `chain` content words after
-    each common word and at the beginning. A text with fewer content words has the hash of
-    the text itself instead, so that only equal ones are alike."""
+    each common word and at the beginning, or after every word of a text without common
+    ones, as in other languages. A text with fewer content words has the hash of the text
+    itself instead, so that only equal ones are alike."""
     content, spots = [], {0}
     for word in WORD.findall(text.lower()):
         if word in common:
             spots.add(len(content))
         else:
             content.append(word)
+    if len(spots) == 1:
+        spots = range(len(content))
     chains = {" ".join(content[at : at + chain]) for at in spots if at + chain <= len(content)} or {text}
     return np.unique(np.array([xxhash.xxh32_intdigest(c.encode()) for c in chains], "<u4"))
 

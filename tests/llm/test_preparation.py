@@ -123,6 +123,33 @@ def test_main_text_of_pages(spark):
     assert got[20] == menu  # nothing on its own host repeats it
 
 
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ('<article class="post has-comments"><p>One.</p></article>', "One."),
+        ('<div class="page no-sidebar"><article>One.</article></div>', "One."),
+        ('<div class="widget"><main>One.</main></div>', "One."),
+        ('<article><p>One.</p><ul><li class="share">Share<li>Two</ul><p>Three.</p></article>', "One.\nTwo\nThree."),
+        ("<article><p>One.</p><aside>Advert<p>Two.</p></article><footer>x</footer>", "One.\nTwo."),
+        ('<article><div class="related-work">One.</div><p class="ad-hoc">Two.</p></article>', "One.\nTwo."),
+        ("<main><p>A long text of its own.</p><article>Teaser</article></main>", "A long text of its own.\nTeaser"),
+        ('<main><article>One.</article><section class="comments"><article>Not me</article></section></main>', "One."),
+        ('<article>One.<article class="comment">x</article><div class="cookie-banner">y</div><div id="comments-area">z</div></article>', "One."),
+        ("<div>" * 3_000 + "deep", "deep"),
+    ],
+)
+def test_articles_are_kept_whole(html, text):
+    """Pages made up for the test: marks that only look like boilerplate, and open elements."""
+    assert "\n".join(pages.page_blocks(html)[0]) == text
+
+
+def test_page_that_repeats_itself_keeps_its_text(spark):
+    words = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, "http://h.i/1", f"<p>{words}</p><p>{words}</p>"), (2, "http://h.i/2", "<p>Other</p>")]
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: f"{words}\n{words}", 2: "Other"}
+
+
 def test_url_rules_and_templates(spark):
     cases = {
         "http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
