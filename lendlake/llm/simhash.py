@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.graph import components
-from lendlake.llm.tables import hex16, shuffle_partitions, table
+from lendlake.llm.tables import hex16, shuffle_partitions, table, unused
+from lendlake.operators.components import components
 from lendlake.session import stored_copy
 
 HASH_SEED = 42
@@ -38,6 +38,8 @@ GOLAY, LENGTH, FREE, RADIUS = 0b101011100011, 23, 12, 3
 HALF = (1 << LENGTH) - 1
 # Anchors with up to this many fingerprints are compared together, all at once.
 SMALL_GROUP = 8
+# Fingerprints at one anchor that are compared without splitting them further.
+LARGE_GROUP = 512
 VOTE_BLOCK = 1 << 16
 
 
@@ -135,6 +137,21 @@ def forest(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.n
                 yield np.full(len(found), at), found
 
 
+def split_forest(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`forest` of a large group. The bits that the code does not cover are cut into one part
+    more than bits may differ. Two near fingerprints agree in one of the parts, so only
+    those that do are compared."""
+    width = (64 - 2 * LENGTH) // (max_bits + 1)
+    if len(prints) <= LARGE_GROUP or not width:
+        yield from forest(prints, max_bits)
+        return
+    for part in range(max_bits + 1):
+        value = prints >> np.uint64(2 * LENGTH + part * width) & np.uint64((1 << width) - 1)
+        order = np.argsort(value, kind="stable")
+        for group in np.split(prints[order], np.flatnonzero(np.diff(value[order])) + 1):
+            yield from forest(group, max_bits)
+
+
 def links_at_anchors(anchors: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links among fingerprints that share an anchor, from rows sorted by anchor.
     A pair meets at the own anchor of each, so anchors that are nobody's are skipped."""
@@ -149,7 +166,7 @@ def links_at_anchors(anchors: np.ndarray, prints: np.ndarray, max_bits: int) ->
         near = (g[apart:] == g[:-apart]) & (np.bitwise_count(p[apart:] ^ p[:-apart]) <= max_bits)
         yield p[apart:][near], p[:-apart][near]
     for start, size in zip(starts[useful & ~small], sizes[useful & ~small]):
-        yield from forest(prints[start : start + size], max_bits)
+        yield from split_forest(prints[start : start + size], max_bits)
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -219,7 +236,16 @@ def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """`docs` without near-duplicates: of each group the row with the smallest doc_id
-    stays, with all columns. Rows with a NULL doc_id cannot be told apart and stay."""
-    groups = near_duplicates(docs, words_per_shingle, max_bits)
-    dropped = stored_copy(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    stays (NULL last), with all columns; of several such rows, any one. Rows are told apart
+    by a number of their own, so a doc_id may repeat or be NULL."""
+    row = unused(docs, "row")
+    docs = stored_copy(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(docs.select(F.col(row).alias("doc_id"), "text"), words_per_shingle, max_bits).select(
+        F.col("doc_id").alias(row), F.col("component_id").alias("group")
+    )
+    # Most groups have one row. Only those with more need to know their rows' ids.
+    several = groups.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("group")
+    members = stored_copy(groups.join(several, "group").join(docs.select(row, "doc_id"), row), "near-duplicates")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).getField(row).alias(row))
+    dropped = members.select(row).join(first.select(row), row, "left_anti")
+    return docs.join(dropped, row, "left_anti").drop(row)

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.graph import components
 from lendlake.llm.groups import whole_groups
 from lendlake.llm.tables import shuffle_partitions, table
+from lendlake.operators.components import components
 from lendlake.session import stored_copy
 
 LATTICE = 8

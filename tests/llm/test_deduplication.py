@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from corpus import SCHEMA, documents, frame, groups, passage
-from lendlake.llm import graph, sentences, simhash, suffixes, vectors
+from lendlake.llm import sentences, simhash, suffixes, vectors
 
 
 def near_copies(n: int = 120) -> list[tuple]:
@@ -91,11 +91,23 @@ def test_anchors_find_every_close_pair(spark):
     assert groups([s[0] for s in signed], links) == groups([s[0] for s in signed], near)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(100)] + [(1_000, i) for i in range(1_001, 1_200)] + [(5_000, 5_000)]
-    got = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
-    want = groups({n for link in links for n in link}, links)
-    assert got == {n: c for n, c in want.items() if n != 5_000}
+def test_large_anchor_groups_are_split(monkeypatch):
+    """Fingerprints that agree in the bits of one anchor, made up for the test."""
+    rng = random.Random(6)
+    prints = list({rng.getrandbits(18) << 46 | 1 << rng.randrange(46) for _ in range(2_500)})
+    prints += [p ^ (1 << rng.randrange(64)) for p in prints[:300]]
+    prints = list(set(prints))
+    array = np.array(prints, np.uint64)
+    link = lambda found: groups(prints, [(int(a), int(b)) for x, y in found for a, b in zip(x, y)])
+    assert link(simhash.split_forest(array, 2)) == link(simhash.forest(array, 2))
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(7)
+    one, two, three = passage(rng), passage(rng), passage(rng)
+    made = [(5, one), (5, one), (5, two), (6, two), (None, three), (None, three), (8, three), (9, one), (None, None), (None, "")]
+    kept = simhash.keep_one_of_each_group(frame(spark, [(i, t, "en", "s", 0, None) for i, t in made])).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(5, one), (5, two), (8, three), (0, "")])
 
 
 def test_shared_passages_stay_once(spark):
