@@ -38,6 +38,8 @@ POWERS = np.cumprod(np.full(MIN_WORDS, 0x9E3779B97F4A7C15, np.uint64))
 # A run's place: its first word and some bits of its text's hash, which tell rows apart
 # that share a doc_id.
 TEXT_BITS = 20
+# Runs that a task holds before it passes them on.
+RUNS_AT_ONCE = 1 << 16
 
 
 def sentence_borders(text: str) -> tuple[list[str], np.ndarray]:
@@ -83,19 +85,25 @@ def text_mark(text: str) -> int:
 def hashed_runs(docs: DataFrame) -> DataFrame:
     """(hash, doc_id, place) of every run of `docs` (doc_id, text)."""
 
+    def as_batch(ids: list, places: list, keys: list) -> pa.RecordBatch:
+        columns = [np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(places)]
+        return pa.record_batch([pa.array(c) for c in columns], ["hash", "doc_id", "place"])
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, keys = [], [], []
+            held, size = ([], [], []), 0
             for doc_id, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
                 text = text.as_py()
                 first, key = runs(text)
                 if len(key):
-                    ids.append(np.full(len(key), doc_id))
-                    places.append(first << TEXT_BITS | text_mark(text))
-                    keys.append(key)
-            if keys:
-                columns = [np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(places)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["hash", "doc_id", "place"])
+                    for values, value in zip(held, (np.full(len(key), doc_id), first << TEXT_BITS | text_mark(text), key)):
+                        values.append(value)
+                    size += len(key)
+                if size >= RUNS_AT_ONCE:
+                    yield as_batch(*held)
+                    held, size = ([], [], []), 0
+            if size:
+                yield as_batch(*held)
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(hashed, "hash long, doc_id long, place long")
