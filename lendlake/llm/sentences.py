@@ -1,16 +1,17 @@
-"""Removing passages that repeat across the corpus, by runs of words.
-
-Every run of MIN_WORDS words that starts at a border is hashed. Borders are the starts
-of sentences and lines, and places that the neighbouring words decide: of any REACH
-neighbouring gaps between words, the one whose two words have the smallest hash. Texts
-that share a stretch of words so share its borders, even where it begins and ends in
-mid-sentence at other offsets, and any MIN_WORDS + REACH shared words hold a whole run.
-Runs that end with a sentence are hashed too, so that repeated whole sentences go to
-their last word; a stretch that begins or ends within a sentence may leave up to
-REACH + FEW words there.
-
-Runs are joined by hash over the whole corpus. The first place of each run, by doc_id
-and position, is kept; every word that lies in any other place of a repeated run is
+"""Removing passages that repeat across the corpus, by runs of consecutive sentences.
+
+A text is a sequence of units: its sentences and lines. Sentences of more than REACH
+words are cut into several units, at places that the neighbouring words decide: of any
+REACH neighbouring gaps between words of the sentence, the one whose two words have the
+smallest hash. Texts that share a stretch of words so share its units, even where it
+begins and ends in mid-sentence at other offsets.
+
+The fewest consecutive units that hold MIN_WORDS words, counted forward and backward from
+every border between units, are its runs. They have fewer than MIN_WORDS + REACH words, and
+any MIN_WORDS + 3 * REACH shared words hold a whole one.
+
+Runs are hashed and joined over the whole corpus. The first place of each run, by doc_id
+and position, is kept; every unit that lies in any other place of a repeated run is
 removed.
 """
 
@@ -25,19 +26,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.anchors import PLACE_BITS, scattered
+from lendlake.llm.anchors import BASE, PLACE_BITS, powers, scattered
 from lendlake.llm.tables import table, unused
 from lendlake.session import stored_copy
 
 WORD = re.compile(r"\S+\s*")
 MIN_WORDS = 25
 REACH = 8
-# Sentences that agree with a repeated passage in so many words at most stay whole.
-FEW = 3
-POWERS = np.cumprod(np.full(MIN_WORDS, 0x9E3779B97F4A7C15, np.uint64))
-# A run's place: its first word and some bits of its text's hash, which tell rows apart
-# that share a doc_id.
-TEXT_BITS = 20
+# A run's place: its first word, its length, and some bits of its text's hash, which tell
+# rows apart that share a doc_id.
+LENGTH_BITS, TEXT_BITS = 6, 20
 # Runs that a task holds before it passes them on.
 RUNS_AT_ONCE = 1 << 16
 
@@ -53,29 +51,38 @@ def sentence_borders(text: str) -> tuple[list[str], np.ndarray]:
     return words, np.unique(np.array(lines + stops, np.int64))
 
 
-def word_borders(hashes: np.ndarray) -> np.ndarray:
+def word_borders(hashes: np.ndarray, sentences: np.ndarray) -> np.ndarray:
     """The place with the smallest hash of its two words in any REACH neighbouring gaps
-    between words."""
-    pairs = scattered(hashes[:-1] * POWERS[0] + hashes[1:])
+    between words of one sentence."""
+    pairs = scattered(hashes[:-1] * np.uint64(BASE) + hashes[1:])
     if len(pairs) < REACH:
         return np.zeros(0, np.int64)
     order = (pairs >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(1, len(hashes), dtype=np.uint64)
     least = order[: len(order) - REACH + 1]
     for ahead in range(1, REACH):
         least = np.minimum(least, order[ahead : len(least) + ahead])
-    place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
-    return place[np.append(True, place[1:] != place[:-1])]
+    # No sentence may end within the stretch of gaps.
+    gaps = np.arange(1, len(least) + 1)
+    within = np.searchsorted(sentences, gaps) == np.searchsorted(sentences, gaps + REACH)
+    return np.unique((least[within] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64))
 
 
-def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every run of a text; how words are spaced is ignored."""
+def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, length in words and hash of every run of a text; how words are spaced
+    is ignored."""
     words, sentences = sentence_borders(text)
-    if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    first = np.unique(np.concatenate([sentences, word_borders(hashes), sentences - MIN_WORDS]))
-    first = first[(first >= 0) & (first <= len(words) - MIN_WORDS)]
-    return first, scattered((hashes[first[:, None] + np.arange(MIN_WORDS)] * POWERS).sum(axis=1))
+    n = len(words)
+    if n < MIN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
+    units = np.union1d(sentences, word_borders(hashes, sentences))
+    first, last = units[units <= n - MIN_WORDS], units[units >= MIN_WORDS]
+    start = np.concatenate([first, units[np.searchsorted(units, last - MIN_WORDS, "right") - 1]])
+    end = np.concatenate([units[np.searchsorted(units, first + MIN_WORDS)], last])
+    start, length = np.divmod(np.unique(start << LENGTH_BITS | (end - start)), 1 << LENGTH_BITS)
+    power, inverse = powers(max(1 << 16, 1 << n.bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * power[:n]))
+    return start, length, scattered((sums[start + length] - sums[start]) * inverse[start])
 
 
 def text_mark(text: str) -> int:
@@ -94,9 +101,10 @@ def hashed_runs(docs: DataFrame) -> DataFrame:
             held, size = ([], [], []), 0
             for doc_id, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
                 text = text.as_py()
-                first, key = runs(text)
+                first, length, key = runs(text)
                 if len(key):
-                    for values, value in zip(held, (np.full(len(key), doc_id), first << TEXT_BITS | text_mark(text), key)):
+                    place = (first << LENGTH_BITS | length) << TEXT_BITS | text_mark(text)
+                    for values, value in zip(held, (np.full(len(key), doc_id), place, key)):
                         values.append(value)
                     size += len(key)
                 if size >= RUNS_AT_ONCE:
@@ -126,17 +134,15 @@ def remove(text: str | None, places: np.ndarray | None) -> str | None:
     places = places[places & ((1 << TEXT_BITS) - 1) == text_mark(text)] >> TEXT_BITS
     if not len(places):
         return text
-    words, sentences = sentence_borders(text)
-    change = np.bincount(places, minlength=len(words) + 1) - np.bincount(places + MIN_WORDS, minlength=len(words) + 1)
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
     pieces = WORD.findall(text)
     pieces[0] = text[: len(text) - sum(map(len, pieces))] + pieces[0]
+    start, length = np.divmod(places, 1 << LENGTH_BITS)
+    change = np.bincount(start, minlength=len(pieces) + 1) - np.bincount(start + length, minlength=len(pieces) + 1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
     kept, at = [], 0
-    for start, end in edges.reshape(-1, 2):
-        next_start = sentences[np.searchsorted(sentences, start)]
-        last_start = sentences[np.searchsorted(sentences, end, "right") - 1]
-        kept += pieces[at : next_start if next_start - start <= FEW else start]
-        at = last_start if end - last_start <= FEW else end
+    for first, end in edges.reshape(-1, 2).tolist():
+        kept += pieces[at:first]
+        at = end
     return "".join(kept + pieces[at:])
 
 

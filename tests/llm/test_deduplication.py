@@ -149,6 +149,48 @@ def test_passages_shared_in_mid_sentence_stay_once(spark):
             assert len(left) - len(own) <= 2 * sentences.REACH
 
 
+def test_runs_are_whole_units_and_any_long_shared_stretch_holds_one():
+    """Sentences of 1 to 40 words around a shared stretch, made up for the test."""
+    rng = random.Random(13)
+    words = lambda n: [f"w{rng.randrange(10**6)}" + "." * (rng.random() < rng.choice((0.02, 0.1, 0.3))) for _ in range(n)]
+    for _ in range(400):
+        shared = words(sentences.MIN_WORDS + 3 * sentences.REACH)
+        texts = [words(rng.randrange(40)) + shared + words(rng.randrange(40)) for _ in range(2)]
+        found = []
+        for text in texts:
+            start, length, key = sentences.runs(" ".join(text))
+            ends = {0, len(text)} | {i for i, word in enumerate(text, 1) if word[-1] == "."}
+            assert length.min() >= sentences.MIN_WORDS and length.max() < sentences.MIN_WORDS + sentences.REACH
+            places = set(start.tolist()) | set((start + length).tolist())
+            # Every sentence that is far enough from one end of the text begins a run or ends one.
+            assert ends <= places or len(text) < 2 * sentences.MIN_WORDS
+            found.append({k: text[s : s + n] for s, n, k in zip(start.tolist(), length.tolist(), key.tolist())})
+        common = found[0].keys() & found[1].keys()
+        assert common and all(found[0][k] == found[1][k] for k in common)
+
+
+def brute_force(rows):
+    """Each text without the words of runs whose words occur at an earlier place; runs are
+    compared as words, not by hash."""
+    first, again = {}, {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        for start, length, _ in zip(*sentences.runs(text)):
+            run = tuple(words[start : start + length])
+            if first.setdefault(run, (doc_id, start)) != (doc_id, start):
+                again.setdefault(doc_id, set()).update(range(start, start + length))
+    return {i: [w for at, w in enumerate(t.split()) if at not in again.get(i, ())] for i, t in rows}
+
+
+def test_passages_go_as_by_brute_force(spark):
+    rng = random.Random(14)
+    pool = [passage(rng, rng.randint(1, 7)) for _ in range(12)]
+    rows = [(i, " ".join(rng.choice(pool) if rng.random() < 0.4 else passage(rng, 2) for _ in range(6))) for i in range(80)]
+    rows += [(80, rows[3][1]), (81, " ".join(["so"] * 90)), (82, "One. " * 60), (83, pool[0] + "\n" + pool[0])]
+    got = sentences.without_repeated_passages(frame(spark, [(i, t, "en", "s", 0, None) for i, t in rows])).collect()
+    assert {r.doc_id: r.text.split() for r in got} == brute_force(rows)
+
+
 def test_large_cells_are_compared_in_bounded_steps(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LARGE_CELL", 40)
     rows = [(1, i, b"") for i in range(400)] + [(2, i, b"") for i in range(30)]
