@@ -20,6 +20,9 @@ from lendlake.llm.simhash import keep_one_of_each_group
 from lendlake.llm.tables import table
 from lendlake.session import stored_copy
 
+# Python workers live on from stage to stage, and so does what packing keeps in them.
+KEPT_WORDS = 300_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, learned from the folder's labels."""
@@ -39,7 +42,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return packed_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=2048)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_texts(docs, tokenizer, capacity=2048, kept_words=KEPT_WORDS)
 
 
 STAGES = [

@@ -29,7 +29,8 @@ from lendlake.llm.tables import shuffle_partitions, table
 from lendlake.session import stored_copy
 
 END = b"\0\0\0\0"
-# Distinct words whose token ids a Python worker keeps.
+# Distinct words whose token ids a Python worker keeps, about 130 bytes each. Fewer take
+# less memory and more time.
 KEPT_WORDS = 1_250_000
 # Partitions whose opened sequences meet in one partition of the next round.
 MERGED = 32
@@ -41,14 +42,15 @@ class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers. For tokenizers
     that drop white space, a text's ids are those of its words one after another."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         super().__init__()
+        self.kept_words = kept_words
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KEPT_WORDS:
+        if len(self) >= self.kept_words:
             self.clear()
         if word[-1:] in b".," and word[-2:-1].islower():
             # Letters and punctuation never share a token.
@@ -67,18 +69,18 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def word_ids(path: str, kept_words: int) -> WordIds:
+    return WordIds(path, kept_words)
 
 
-def cut(text: Column, path: str, capacity: int) -> Column:
+def cut(text: Column, path: str, capacity: int, kept_words: int = KEPT_WORDS) -> Column:
     """The pieces of a text column, of at most `capacity` tokens by the tokenizer file
     at `path`, which must drop white space and case. NULL and empty texts give one piece that
     holds the closing id only."""
 
     @F.arrow_udf(PIECE)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = word_ids(path)
+        known = word_ids(path, kept_words)
         for batch in batches:
             ends, rows = [0], []
             for text in batch:
@@ -186,9 +188,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         partitions, round_number = -(-partitions // MERGED), round_number + 1
 
 
-def packed_texts(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Cut and pack the texts of `docs` (doc_id, text); other columns are ignored."""
-    pieces = docs.select(F.col("doc_id").cast("long"), F.explode(cut(F.col("text"), tokenizer, capacity)).alias("p")).select("doc_id", "p.*")
+def packed_texts(docs: DataFrame, tokenizer: str, capacity: int = 2048, kept_words: int = KEPT_WORDS) -> DataFrame:
+    """Cut and pack the texts of `docs` (doc_id, text); other columns are ignored. Each
+    Python worker keeps the token ids of up to `kept_words` distinct words."""
+    pieces = docs.select(F.col("doc_id").cast("long"), F.explode(cut(F.col("text"), tokenizer, capacity, kept_words)).alias("p")).select("doc_id", "p.*")
     return pack(pieces, capacity)
 
 
