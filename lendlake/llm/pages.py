@@ -1,16 +1,19 @@
 """The main text of web pages.
 
-A page that marks its main text, with `article` or `main`, gives what stands there,
-without what is nested in it and is not part of it: menus, notices, adverts, forms,
-scripts, reader comments. Pages that mark nothing are judged by their host: the token
-streams of all its unmarked pages go through one suffix order, strings of TOKENS tokens
-that occur on two pages are boilerplate, and the words they cover are removed.
+The token streams of all pages of a host go through one suffix order. Strings of TOKENS
+tokens that occur on two pages are repeated, and repeated words are taken for boilerplate.
+Whole hosts are sorted in one task, except for large ones, whose suffixes are dealt over
+many tasks (see `suffixes`).
+
+The marks of a page then correct that. What stands in `article` or `main` is its text,
+even if other pages copy it, without what is nested there and is not part of it: menus,
+notices, adverts, forms, scripts, reader comments. What surrounds it is not, even if no
+other page has it, but tells what is boilerplate on pages that mark nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,12 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import suffixes
-from lendlake.llm.tables import table
+from lendlake.llm.anchors import BASE, scattered
+from lendlake.llm.groups import whole_groups
+from lendlake.llm.tables import shuffle_partitions, table
 from lendlake.llm.urls import host_and_path
 from lendlake.session import stored_copy
 
-# Elements whose content is never part of the text.
-HIDDEN = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas dialog object".split())
+# Elements whose content is never seen, and those whose content is never part of the text.
+UNSEEN = frozenset("head script style noscript template iframe svg canvas object".split())
+HIDDEN = UNSEEN | frozenset("nav footer aside form button select textarea dialog".split())
 # Words in a class, id or role that mark boilerplate, and words that may stand beside them.
 # Any other word gives the name another meaning, as in `has-comments` or `ad-hoc`.
 BOILERPLATE = frozenset(
@@ -53,6 +59,10 @@ ENDED_BY = {
 NAME = re.compile(r"[^a-z0-9]+")
 TOKEN_BYTES = 8
 TOKENS = suffixes.LENGTH // TOKEN_BYTES
+FACTOR = np.uint64(BASE)
+# Bytes of HTML of a host that is sorted in one task, and pages of small hosts sorted at once.
+LARGE_HOST = 32 << 20
+SORTED_PAGES = 500
 
 
 class Element:
@@ -162,110 +172,188 @@ def outermost(root: Element, tag: str, everywhere: bool = False) -> list[Element
     return found
 
 
-def page_blocks(html: str | None) -> tuple[list[str], bool]:
-    """The page's text blocks, and whether the page marks them as its main text. Articles
-    within `main` are the text if they hold at least half of it; otherwise they are teasers."""
+def surroundings(root: Element, text: list[Element]) -> str:
+    """The words that a page shows outside the elements of its text."""
+    words, left, inside = [], [root], {id(element) for element in text}
+    while left:
+        part = left.pop()
+        if isinstance(part, str):
+            words.append(part)
+        elif part.tag not in UNSEEN and id(part) not in inside:
+            # Words of different blocks are apart.
+            edge = [" "] if part.tag in BLOCKS or part.tag == "br" else []
+            left += [*edge, *reversed(part.parts), *edge]
+    return " ".join("".join(words).split())
+
+
+def page_parts(html: str | None) -> tuple[list[str], str | None]:
+    """The page's text blocks, and the words around them if the page marks its main text,
+    else None. Articles within `main` are the text if they hold at least half of it;
+    otherwise they are teasers."""
     page = Page()
     page.feed(html or "")
     page.close()
     for everywhere in (False, True):
-        articles, main = (text_blocks(outermost(page.root, tag, everywhere), True) for tag in ("article", "main"))
+        marked = [outermost(page.root, tag, everywhere) for tag in ("article", "main")]
+        articles, main = (text_blocks(elements, True) for elements in marked)
         size = lambda blocks: sum(map(len, blocks))
         if articles or main:
-            return (articles if 2 * size(articles) >= size(main) else main), True
-    return text_blocks([page.root], False), False
+            chosen = 2 * size(articles) < size(main)
+            return (articles, main)[chosen], surroundings(page.root, marked[chosen])
+    return text_blocks([page.root], False), None
+
+
+def page_blocks(html: str | None) -> tuple[list[str], bool]:
+    """The page's text blocks, and whether the page marks them as its main text."""
+    blocks, around = page_parts(html)
+    return blocks, around is not None
 
 
 def visible_text(html: Column) -> Column:
-    """(text, marked) of an HTML column: blocks joined by line breaks, and whether
-    the page marks them as its main text."""
+    """(text, around) of an HTML column: blocks joined by line breaks, and the words around
+    the text, NULL if the page does not mark its main text."""
 
-    @F.arrow_udf("text string, marked boolean")
+    @F.arrow_udf("text string, around string")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [page_blocks(h.as_py()) for h in batch]
-            columns = [pa.array(["\n".join(blocks) for blocks, _ in found], pa.string()), pa.array([m for _, m in found], pa.bool_())]
-            yield pa.StructArray.from_arrays(columns, ["text", "marked"])
+            found = [page_parts(h.as_py()) for h in batch]
+            columns = [pa.array(["\n".join(blocks) for blocks, _ in found], pa.string()), pa.array([around for _, around in found], pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["text", "around"])
 
     return read(html)
 
 
-def told_apart(tokens: list[bytes]) -> list[bytes]:
+def told_apart(tokens: np.ndarray) -> np.ndarray:
     """The tokens of a page, changed where the page repeats a string of TOKENS tokens, so
     that only strings of different pages are equal."""
-    seen: Counter[bytes] = Counter()
-    result = list(tokens)
-    for at in range(len(tokens) - TOKENS + 1):
-        string = b"".join(tokens[at : at + TOKENS])
-        if seen[string]:
-            result[at] = xxhash.xxh64_digest(tokens[at], seen[string])
-        seen[string] += 1
-    return result
+    if len(tokens) <= TOKENS:
+        return tokens
+    strings = np.zeros(len(tokens) - TOKENS + 1, np.uint64)
+    for i in range(TOKENS):
+        strings = strings * FACTOR + tokens[i : i + len(strings)]
+    order = np.argsort(strings, kind="stable")
+    first = np.append(True, strings[order[1:]] != strings[order[:-1]])
+    if first.all():
+        return tokens
+    # How often each string occurred before, further up the page.
+    at = np.arange(len(order))
+    before = np.zeros(len(tokens), np.uint64)
+    before[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return np.where(before > 0, scattered(tokens + before * FACTOR), tokens)
+
+
+def page_tokens(host: str, text: str, around: str | None) -> np.ndarray:
+    """Every word of a page as a number, those of the text first. They depend on the host,
+    so that pages of different hosts have nothing in common, and on whether the page marks
+    them as its text, so that an article is no boilerplate where it is unmarked."""
+    seed = xxhash.xxh32_intdigest(host)
+    of_text = seed if around is None else seed + 1
+    tokens = [xxhash.xxh64_intdigest(word, of_text) for word in text.split()]
+    tokens += [xxhash.xxh64_intdigest(word, seed) for word in (around or "").split()]
+    return told_apart(np.array(tokens, np.uint64))
+
+
+def repeated_words(pages: list[np.ndarray]) -> list[np.ndarray]:
+    """For each token of each page, whether a string of TOKENS tokens that occurs twice
+    covers it. The suffixes are ranked by their first token, then by twice as many each time."""
+    sizes = [len(tokens) for tokens in pages]
+    page = np.repeat(np.arange(len(pages)), sizes)
+    edges = np.zeros(len(page) + 1, np.int64)
+    if len(page) >= TOKENS:
+        rank, length = np.unique(np.concatenate(pages), return_inverse=True)[1], 1
+        while length < TOKENS:
+            step = min(length, TOKENS - length)
+            rank = np.unique(rank[:-step] * len(page) + rank[step:], return_inverse=True)[1]
+            length += step
+        # Strings that lie wholly in one page.
+        start = np.flatnonzero(page[: len(rank)] == page[TOKENS - 1 :])
+        start = start[np.bincount(rank[start], minlength=1)[rank[start]] > 1]
+        edges[start] += 1
+        edges[start + TOKENS] -= 1
+    return np.split(np.cumsum(edges[:-1]) > 0, np.cumsum(sizes)[:-1])
+
+
+def words_left(text: str, gone: np.ndarray) -> str:
+    lines, at = [], 0
+    for line in text.split("\n"):
+        words = line.split(" ")
+        left = [w for w, g in zip(words, gone[at : at + len(words)]) if not g]
+        at += len(words)
+        if left:
+            lines.append(" ".join(left))
+    return "\n".join(lines)
 
 
-def token_stream(host: Column, text: Column) -> Column:
-    """Every word of a text as TOKEN_BYTES bytes that depend on the host too, so that
-    pages of different hosts have nothing in common."""
+def judged(text: str, around: str | None, repeated: np.ndarray) -> tuple[str, int]:
+    """The text without its repeated words, unless the page marks it as its main text, and
+    how many words are repeated."""
+    repeated = repeated[: len(text.split())]
+    n = int(np.count_nonzero(repeated))
+    return words_left(text, repeated) if n and around is None else text, n
 
-    @F.arrow_udf("binary")
-    def stream(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for hosts, texts in batches:
-            rows = []
-            for host, text in zip(hosts.to_pylist(), texts.to_pylist()):
-                seed = xxhash.xxh32_intdigest(host)
-                tokens = [xxhash.xxh64_digest(word, seed) for word in text.split()]
-                rows.append(b"".join(told_apart(tokens)))
-            yield pa.array(rows, pa.binary())
 
-    return stream(host, text)
+def sorted_by_host(pages: DataFrame) -> DataFrame:
+    """page_id, url, text, n_repeated of pages (page_id, url, host, text, around), with all
+    pages of a host in one task."""
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, _ in whole_groups(batches, SORTED_PAGES):
+            host, text, around = (held[name].to_pylist() for name in ("host", "text", "around"))
+            repeated = repeated_words([page_tokens(*page) for page in zip(host, text, around)])
+            texts, counts = zip(*map(judged, text, around, repeated))
+            columns = [held["page_id"].combine_chunks(), held["url"].combine_chunks(), pa.array(texts, pa.string()), pa.array(counts, pa.int64())]
+            yield pa.record_batch(columns, ["page_id", "url", "text", "n_repeated"])
 
-def uncovered(text: Column, stream: Column, places: Column) -> Column:
-    """The text without the words whose tokens lie wholly in a repeated string."""
+    keyed = pages.select(F.xxhash64("host").alias("site"), "page_id", "url", "host", "text", "around")
+    dealt = keyed.repartition(shuffle_partitions(pages.sparkSession), "site").sortWithinPartitions("site")
+    return dealt.mapInArrow(judge, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_repeated long")
 
-    @F.arrow_udf("string")
-    def keep(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, streams, found in batches:
-            yield pa.array([words_left(t, s, p.values.to_numpy() if p.is_valid else None) for t, s, p in zip(texts.to_pylist(), streams.to_pylist(), found)], pa.string())
 
-    return keep(text, stream, places)
+def sorted_by_anchor(pages: DataFrame) -> DataFrame:
+    """The same for large hosts, whose suffixes are dealt over many tasks."""
 
+    @F.arrow_udf("binary")
+    def stream(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield pa.array([page_tokens(*page).tobytes() for page in zip(*(c.to_pylist() for c in columns))], pa.binary())
 
-def words_left(text: str, stream: bytes, places: np.ndarray | None) -> str:
-    if places is None:
-        return text
-    gone = suffixes.covered_bytes(stream, places).reshape(-1, TOKEN_BYTES).all(axis=1)
-    lines, at = [], 0
-    for line in text.split("\n"):
-        words = line.split(" ")
-        left = [w for w, g in zip(words, gone[at : at + len(words)]) if not g]
-        at += len(words)
-        if left:
-            lines.append(" ".join(left))
-    return "\n".join(lines)
+    @F.arrow_udf("text string, n_repeated long")
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            rows = []
+            for host, text, around, places in zip(*columns):
+                page = (host.as_py(), text.as_py(), around.as_py())
+                found = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int64)
+                covered = suffixes.covered_bytes(page_tokens(*page).tobytes(), found)
+                rows.append(judged(*page[1:], covered.reshape(-1, TOKEN_BYTES).all(axis=1)))
+            columns = [pa.array([t for t, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())]
+            yield pa.StructArray.from_arrays(columns, ["text", "n_repeated"])
+
+    pages = stored_copy(pages, "page-texts")
+    repeated = suffixes.repeated_runs(pages.select(F.col("page_id").alias("doc_id"), stream("host", "text", "around").alias("text")))
+    joined = pages.join(repeated, F.col("page_id").eqNullSafe(F.col("doc_id")), "left")
+    return joined.select("page_id", "url", judge("host", "text", "around", "places").alias("judged")).select("page_id", "url", "judged.*")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
-    """The main text of each of `pages` (page_id, url, html), as page_id, url, `text`.
+    """The main text of each of `pages` (page_id, url, html), as page_id, url, `text`, and
+    `n_repeated`, how many of its words stand in strings that other pages of the host have
+    too. These words are removed, unless the page marks them as its main text.
 
     NULL and empty pages, and pages of boilerplate only, give an empty text. Pages
     without a host form a host of their own. page_id should be unique; other columns
     are ignored."""
-    found = stored_copy(
-        pages.select("page_id", "url", visible_text(F.col("html")).alias("found")).select("page_id", "url", "found.*"), "page-texts"
-    )
-    marked, unmarked = found.where("marked"), found.where("NOT marked")
-    if unmarked.where("text <> ''").isEmpty():
-        return found.select("page_id", "url", "text")
-    streams = unmarked.withColumn("stream", token_stream(host_and_path(F.col("url"))[0], F.col("text")))
-    streams = stored_copy(streams, "page-tokens")
-    repeated = suffixes.repeated_runs(streams.select(F.col("page_id").alias("doc_id"), F.col("stream").alias("text")))
-    joined = streams.join(repeated, F.col("page_id").eqNullSafe(F.col("doc_id")), "left")
-    left = joined.select("page_id", "url", uncovered(F.col("text"), F.col("stream"), F.col("places")).alias("text"))
-    return marked.select("page_id", "url", "text").unionByName(left)
+    pages = pages.select("page_id", "url", host_and_path(F.col("url"))[0].alias("host"), "html")
+    sizes = pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("size"))
+    large = stored_copy(sizes.where(F.col("size") > LARGE_HOST).select("host"), "large-hosts")
+    read = lambda rows: rows.withColumn("found", visible_text(F.col("html"))).select("page_id", "url", "host", "found.*")
+    if large.isEmpty():
+        return sorted_by_host(read(pages))
+    small = sorted_by_host(read(pages.join(large, "host", "left_anti")))
+    return small.unionByName(sorted_by_anchor(read(pages.join(large, "host", "left_semi"))))
 
 
 def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page with its number of characters."""
     texts = main_texts(table(spark, sf_dir, "pages"))
-    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_repeated")

@@ -150,6 +150,33 @@ def test_page_that_repeats_itself_keeps_its_text(spark):
     assert got == {1: f"{words}\n{words}", 2: "Other"}
 
 
+@pytest.mark.parametrize("large_host", [pages.LARGE_HOST, 700, 0])
+def test_all_pages_of_a_host_tell_what_it_repeats(spark, monkeypatch, large_host):
+    """Pages made up for the test: one menu on marked and unmarked pages, and one article
+    that two pages mark and a third copies without a mark."""
+    monkeypatch.setattr(pages, "LARGE_HOST", large_host)
+    menu, article = (" ".join(f"{word}{i}" for i in range(40)) for word in ("menu", "news"))
+    marked = f"<div>{menu}</div><article>{article}</article>"
+    rows = [(1, "http://h.i/1", marked), (2, "http://h.i/2", marked), (3, "http://h.i/3", f"<div>{menu}</div><p>Own words</p>")]
+    rows += [(4, "http://h.i/4", f"<p>{article}</p>"), (5, "http://other.i/", marked)]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    got = {r.page_id: (r.text, r.n_repeated) for r in found}
+    assert got == {1: (article, 40), 2: (article, 40), 3: ("Own words", 40), 4: (article, 0), 5: (article, 0)}
+
+
+def test_repeated_words_by_brute_force():
+    rng = np.random.default_rng(4)
+    shared = rng.integers(0, 5, 60).astype(np.uint64)
+    # Made-up streams of few different tokens that share stretches of several lengths.
+    streams = [np.concatenate([rng.integers(0, 5, n), shared[a:b]]).astype(np.uint64) for n, a, b in [(9, 0, 60), (0, 5, 30), (40, 7, 31), (3, 20, 50), (0, 0, 0)]]
+    strings = Counter(s[i : i + pages.TOKENS].tobytes() for s in streams for i in range(len(s) - pages.TOKENS + 1))
+    for stream, got in zip(streams, pages.repeated_words(streams), strict=True):
+        want = np.zeros(len(stream), bool)
+        for i in range(len(stream) - pages.TOKENS + 1):
+            want[i : i + pages.TOKENS] |= strings[stream[i : i + pages.TOKENS].tobytes()] > 1
+        assert (got == want).all()
+
+
 def test_url_rules_and_templates(spark):
     cases = {
         "http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
