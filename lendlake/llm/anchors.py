@@ -35,12 +35,15 @@ def scattered(numbers: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """Some texts end to end, with hashes of any stretch of them."""
+    """Some texts end to end, with hashes of any stretch of them. Anchors are `key` units
+    long; a unit is a byte, or a number of `kind`."""
 
-    def __init__(self, texts: list[bytes]):
-        self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-        self.starts = self.ends - [len(t) for t in texts]
-        self.raw = np.frombuffer(b"".join(texts), np.uint8)
+    def __init__(self, texts: list[bytes], key: int = KEY, kind: type = np.uint8):
+        self.key = key
+        self.raw = np.frombuffer(b"".join(texts), kind)
+        sizes = np.array([len(t) for t in texts], np.int64) // self.raw.itemsize
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
         n = len(self.raw)
         size = max(1 << 20, 1 << int(n).bit_length())
         self.power, self.inverse = powers(size)
@@ -50,14 +53,18 @@ class Block:
     def hashes(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return scattered((self.sums[end] - self.sums[start]) * self.inverse[start])
 
+    def keys(self) -> np.ndarray:
+        """The hash of the `key` units at each place."""
+        return self.hashes(slice(0, len(self.raw) - self.key + 1), slice(self.key, len(self.raw) + 1))
+
     def anchored(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of neighbouring strings of `length` bytes that share their anchor: the
+        """Runs of neighbouring strings of `length` units that share their anchor: the
         text's number, first and last start, and the anchor's hash."""
-        n, window = len(self.raw), length - KEY + 1
+        n, window = len(self.raw), length - self.key + 1
         if n < length:
             none = np.zeros(0, np.int64)
             return none, none, none, none.view(np.uint64)
-        keys = self.hashes(slice(0, n - KEY + 1), slice(KEY, n + 1))
+        keys = self.keys()
         order = (keys >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(keys), dtype=np.uint64)
         # The smallest of 1, 2, 4 ... neighbours, then of two such stretches that overlap.
         reach = 1

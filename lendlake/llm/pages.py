@@ -20,15 +20,15 @@ from html.parser import HTMLParser
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm import suffixes
-from lendlake.llm.anchors import BASE, scattered
+from lendlake.llm.anchors import BASE, Block, scattered
 from lendlake.llm.groups import whole_groups
 from lendlake.llm.tables import shuffle_partitions, table
 from lendlake.llm.urls import host_and_path
-from lendlake.session import stored_copy
+from lendlake.session import stored_buckets, stored_copy
 
 # Elements whose content is never seen, and those whose content is never part of the text.
 UNSEEN = frozenset("head script style noscript template iframe svg canvas object".split())
@@ -60,8 +60,11 @@ NAME = re.compile(r"[^a-z0-9]+")
 TOKEN_BYTES = 8
 TOKENS = suffixes.LENGTH // TOKEN_BYTES
 FACTOR = np.uint64(BASE)
-# Bytes of HTML of a host that is sorted in one task, and pages of small hosts sorted at once.
-LARGE_HOST = 32 << 20
+# Words that make an anchor, and bits of its hash that are kept.
+ANCHOR = 8
+BUCKET_BITS = 40
+# Bytes of HTML of a host that is sorted in one task, and pages that are sorted at once.
+LARGE_HOST = 64 << 10
 SORTED_PAGES = 500
 
 
@@ -84,6 +87,10 @@ class Page(HTMLParser):
         self.root = Element("html", [])
         self.open = [self.root]
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Keeps no count of lines, which nothing here asks for."""
+        return j
+
     def end(self, at: int) -> None:
         self.open[at].closed = True
         del self.open[at:]
@@ -228,13 +235,12 @@ def told_apart(tokens: np.ndarray) -> np.ndarray:
     that only strings of different pages are equal."""
     if len(tokens) <= TOKENS:
         return tokens
-    strings = np.zeros(len(tokens) - TOKENS + 1, np.uint64)
-    for i in range(TOKENS):
-        strings = strings * FACTOR + tokens[i : i + len(strings)]
+    strings = Block([tokens.tobytes()], TOKENS, np.uint64).keys()
+    ordered = np.sort(strings)
+    if (ordered[1:] != ordered[:-1]).all():
+        return tokens
     order = np.argsort(strings, kind="stable")
     first = np.append(True, strings[order[1:]] != strings[order[:-1]])
-    if first.all():
-        return tokens
     # How often each string occurred before, further up the page.
     at = np.arange(len(order))
     before = np.zeros(len(tokens), np.uint64)
@@ -246,11 +252,14 @@ def page_tokens(host: str, text: str, around: str | None) -> np.ndarray:
     """Every word of a page as a number, those of the text first. They depend on the host,
     so that pages of different hosts have nothing in common, and on whether the page marks
     them as its text, so that an article is no boilerplate where it is unmarked."""
-    seed = xxhash.xxh32_intdigest(host)
-    of_text = seed if around is None else seed + 1
-    tokens = [xxhash.xxh64_intdigest(word, of_text) for word in text.split()]
-    tokens += [xxhash.xxh64_intdigest(word, seed) for word in (around or "").split()]
-    return told_apart(np.array(tokens, np.uint64))
+    block = Block([" ".join(filter(None, [text, around])).encode()])
+    if not len(block.raw):
+        return np.zeros(0, np.uint64)
+    gaps = np.flatnonzero((block.raw == ord(" ")) | (block.raw == ord("\n")))
+    words = block.hashes(np.append(0, gaps + 1), np.append(gaps, len(block.raw))) + np.uint64(xxhash.xxh32_intdigest(host))
+    if around is not None:
+        words[: len(text.split())] += np.uint64(1)
+    return told_apart(scattered(words))
 
 
 def repeated_words(pages: list[np.ndarray]) -> list[np.ndarray]:
@@ -309,30 +318,97 @@ def sorted_by_host(pages: DataFrame) -> DataFrame:
     return dealt.mapInArrow(judge, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_repeated long")
 
 
+def anchored_words(pages: DataFrame) -> DataFrame:
+    """Runs of neighbouring suffixes of the pages' words that share their anchor, of pages
+    (row, host, text, around): row, place, the anchor's hash and that of the whole run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.slice(at, SORTED_PAGES) for batch in batches for at in range(0, batch.num_rows, SORTED_PAGES)):
+            row, *columns = (batch.column(i) for i in range(4))
+            block = Block([page_tokens(*page).tobytes() for page in zip(*(c.to_pylist() for c in columns))], ANCHOR, np.uint64)
+            page, start, last, anchor = block.anchored(TOKENS)
+            content = block.hashes(start, last + TOKENS) + (last - start).astype(np.uint64)
+            columns = [row.take(pa.array(page)), pa.array(packed(start - block.starts[page], last - start)), pa.array(bucket_of(anchor)), pa.array(content.view(np.int64))]
+            yield pa.record_batch(columns, ["row", "place", "anchor", "content"])
+
+    return pages.select("row", "host", "text", "around").mapInArrow(run, "row long, place long, anchor long, content long")
+
+
+def bucket_of(anchor: np.ndarray) -> np.ndarray:
+    """The bits of anchors' hashes that deal their runs. Anchors seldom share them, and runs
+    are still told apart by all their words."""
+    return (anchor >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def packed(start: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The place (see `suffixes`) of a run that starts at a word and goes on for `more` words."""
+    return (start * TOKEN_BYTES << suffixes.COUNT_BITS | more * TOKEN_BYTES + 1) << suffixes.TEXT_BITS
+
+
+def words_of_runs(pages: DataFrame, large: bool) -> DataFrame:
+    """The words of the runs of pages (row, host, text, around, runs), as suffix sorting
+    takes them, for those of large buckets with the distance to the anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, host, text, around, runs in zip(*(batch.column(i) for i in range(5))):
+                raw = page_tokens(host.as_py(), text.as_py(), around.as_py()).tobytes()
+                places, anchors, copies = (runs.values.field(i).to_numpy() for i in range(3))
+                start, count, _ = suffixes.unpack(places)
+                for i in range(len(places)):
+                    words = raw[start[i] : start[i] + count[i] - 1 + suffixes.LENGTH]
+                    reach = int(np.argmax(bucket_of(Block([words], ANCHOR, np.uint64).keys()) == anchors[i])) * TOKEN_BYTES if large else None
+                    rows.append((int(anchors[i]), row.as_py(), int(places[i]), int(copies[i]), words, reach))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "doc_id", "place", "copies", "raw", "reach"])
+
+    found = pages.select("row", "host", "text", "around", "runs")
+    return found.mapInArrow(cut, "bucket long, doc_id long, place long, copies long, raw binary, reach long")
+
+
 def sorted_by_anchor(pages: DataFrame) -> DataFrame:
-    """The same for large hosts, whose suffixes are dealt over many tasks."""
+    """The same for large hosts, whose suffixes are dealt over many tasks.
 
-    @F.arrow_udf("binary")
-    def stream(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            yield pa.array([page_tokens(*page).tobytes() for page in zip(*(c.to_pylist() for c in columns))], pa.binary())
+    The texts are stored once and stay where they are. Only the hashes of runs of suffixes
+    are sorted: runs that are equal as a whole are copies. Where runs have the same anchor
+    but differ, as at the edges of a copied passage, their words are sorted too."""
 
     @F.arrow_udf("text string, n_repeated long")
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             rows = []
-            for host, text, around, places in zip(*columns):
-                page = (host.as_py(), text.as_py(), around.as_py())
+            for text, around, places in zip(*columns):
+                text, around = text.as_py(), around.as_py()
+                size = len(text.split()) + len((around or "").split())
                 found = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int64)
-                covered = suffixes.covered_bytes(page_tokens(*page).tobytes(), found)
-                rows.append(judged(*page[1:], covered.reshape(-1, TOKEN_BYTES).all(axis=1)))
+                covered = suffixes.covered_bytes(size * TOKEN_BYTES, 0, found)
+                rows.append(judged(text, around, covered.reshape(-1, TOKEN_BYTES).all(axis=1)))
             columns = [pa.array([t for t, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())]
             yield pa.StructArray.from_arrays(columns, ["text", "n_repeated"])
 
-    pages = stored_copy(pages, "page-texts")
-    repeated = suffixes.repeated_runs(pages.select(F.col("page_id").alias("doc_id"), stream("host", "text", "around").alias("text")))
-    joined = pages.join(repeated, F.col("page_id").eqNullSafe(F.col("doc_id")), "left")
-    return joined.select("page_id", "url", judge("host", "text", "around", "places").alias("judged")).select("page_id", "url", "judged.*")
+    tasks = shuffle_partitions(pages.sparkSession)
+    pages = stored_buckets(pages.withColumn("row", F.monotonically_increasing_id()), "page-texts", "row", tasks)
+    of_rows = lambda found: pages.join(found.withColumnRenamed("row", "of").hint("shuffle_hash"), F.col("row") == F.col("of"), "left")
+
+    same = Window.partitionBy("anchor", "content")
+    runs = anchored_words(pages).repartition(tasks, "anchor")
+    runs = runs.withColumn("nth", F.row_number().over(same.orderBy("row", "place"))).withColumn("copies", F.count(F.lit(1)).over(same))
+    runs = runs.withColumn("different", F.count_if(F.col("nth") == 1).over(Window.partitionBy("anchor")))
+    runs = stored_copy(runs.where("copies > 1 OR different > 1").drop("content"), "shared-runs")
+
+    def differing(large: bool) -> DataFrame:
+        size = F.col("different")
+        wanted = runs.where((F.col("nth") == 1) & (size > suffixes.LARGE_BUCKET if large else size.between(2, suffixes.LARGE_BUCKET)))
+        found = of_rows(wanted.groupBy("row").agg(F.collect_list(F.struct("place", "anchor", "copies")).alias("runs")))
+        return words_of_runs(found.where("of IS NOT NULL"), large)
+
+    small, repeated = suffixes.cut_buckets(stored_copy(differing(True), "large-buckets"))
+    found = suffixes.repeats_in_buckets(differing(False).select(*small.columns).unionByName(small)).unionByName(repeated)
+    repeated = runs.where("copies > 1").select("row", "place").unionByName(found.withColumnRenamed("doc_id", "row"))
+    joined = of_rows(repeated.groupBy("row").agg(F.collect_set("place").alias("places")))
+    return joined.select("page_id", "url", judge("text", "around", "places").alias("judged")).select("page_id", "url", "judged.*")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -321,12 +321,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return copies.unionByName(found).unionByName(repeated).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
-def covered_bytes(raw: bytes, places: np.ndarray) -> np.ndarray:
-    """For each byte, whether a string at one of `places` covers it."""
-    start, count, mark = unpack(places)
-    own = mark == text_mark(raw)
+def covered_bytes(size: int, mark: int, places: np.ndarray) -> np.ndarray:
+    """For each byte of a text of that size and mark, whether a string at one of `places`
+    covers it."""
+    start, count, marks = unpack(places)
+    own = marks == mark
     start, end = start[own], (start + count - 1 + LENGTH)[own]
-    return np.cumsum(np.bincount(start, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1))[:-1] > 0
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1] > 0
 
 
 def kept_bytes(raw: bytes, places: np.ndarray | None) -> tuple[bytes, int]:
@@ -334,7 +335,7 @@ def kept_bytes(raw: bytes, places: np.ndarray | None) -> tuple[bytes, int]:
     stretches were removed."""
     if places is None or len(raw) < LENGTH:
         return raw, 0
-    gone = covered_bytes(raw, places)
+    gone = covered_bytes(len(raw), text_mark(raw), places)
     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), spans
 

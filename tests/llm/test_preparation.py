@@ -164,6 +164,15 @@ def test_all_pages_of_a_host_tell_what_it_repeats(spark, monkeypatch, large_host
     assert got == {1: (article, 40), 2: (article, 40), 3: ("Own words", 40), 4: (article, 0), 5: (article, 0)}
 
 
+def test_texts_of_large_hosts_stay_where_they_are_stored(spark, monkeypatch):
+    """Pages made up for the test: only the places of repeated words move to the texts."""
+    monkeypatch.setattr(pages, "LARGE_HOST", 0)
+    rows = [(i, "http://h.i/", "<p>" + " ".join(f"w{k}" for k in range(30 + i)) + "</p>") for i in range(3)]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.n_repeated for r in found.collect()} == {0: 30, 1: 31, 2: 31}
+    assert "Bucketed: true" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_words_by_brute_force():
     rng = np.random.default_rng(4)
     shared = rng.integers(0, 5, 60).astype(np.uint64)
